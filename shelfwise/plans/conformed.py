@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import conform, quality
+from shelfwise.plans import retail_sql as rs
 from shelfwise.plans.retail import Retail
 from shelfwise.sources.raw import RawTables
 
@@ -103,3 +104,103 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_required_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.required_column_report(RawTables(spark, source_dir))
+
+
+# Reference SQL (DuckDB, delivered tables as views) stating what each job returns.
+FORMAT_SHIPMENTS_SQL = rs.with_ctes(rs.SHIPMENTS_CTE) + " SELECT * FROM shipments"
+FORMAT_INVENTORY_SQL = rs.with_ctes(rs.INVENTORY_CTE) + " SELECT * FROM inventory"
+FORMAT_PRODUCT_PRICES_SQL = rs.with_ctes(rs.PRICES_CTE) + " SELECT * FROM product_prices"
+FORMAT_TRANSACTIONS_SQL = rs.with_ctes(rs.TRANSACTIONS_CTE) + " SELECT * FROM transactions"
+FORMAT_SALES_SQL = rs.with_ctes(rs.SALES_CTE) + " SELECT * FROM sales"
+FORMAT_PRODUCTS_SQL = rs.with_ctes(rs.PRODUCTS_CTE) + " SELECT * FROM products"
+FORMAT_CUSTOMERS_SQL = rs.with_ctes(rs.CUSTOMERS_CTE) + " SELECT * FROM customers"
+FORMAT_OFFERS_SQL = rs.with_ctes(rs.OFFERS_CTE) + """
+SELECT offer_id, date, discount_price, original_price, d.item_id AS item_id,
+       d.qty::INTEGER AS quantity, branch_id FROM offer_rows"""
+
+FORMAT_FORECAST_SQL = """
+WITH f AS (
+  SELECT from_json(location, '{"name":"VARCHAR","country":"VARCHAR","region":"VARCHAR","lat":"DOUBLE","lon":"DOUBLE","tz_id":"VARCHAR"}') AS loc,
+         from_json(forecast, '{"forecastday":[{"date":"VARCHAR","day":{"maxtemp_c":"DOUBLE","mintemp_c":"DOUBLE","avgtemp_c":"DOUBLE","maxwind_kph":"DOUBLE","totalprecip_mm":"DOUBLE","totalsnow_cm":"DOUBLE","avgvis_km":"DOUBLE","avghumidity":"DOUBLE","uv":"DOUBLE","condition":{"text":"VARCHAR"},"daily_will_it_rain":"BIGINT","daily_will_it_snow":"BIGINT","daily_chance_of_snow":"BIGINT"}}]}').forecastday[1] AS d
+  FROM (SELECT DISTINCT * FROM weather_forecasts)
+)
+SELECT concat_ws('', d.date, loc.name) AS sid, loc.name AS city_name, loc.country AS country,
+       loc.region AS region, loc.lat AS latitude, loc.lon AS longitude, loc.tz_id AS time_zone,
+       try_strptime(d.date, '%Y-%m-%d')::DATE AS date,
+       d.day.maxtemp_c AS max_temp, d.day.mintemp_c AS min_temp, d.day.avgtemp_c AS avg_temp,
+       d.day.maxwind_kph AS max_wind, d.day.totalprecip_mm AS total_precip,
+       d.day.totalsnow_cm AS total_snow, d.day.avgvis_km AS avg_vis,
+       d.day.avghumidity AS avg_humidity,
+       coalesce(NOT contains(d.day.daily_will_it_rain::VARCHAR, '0'), true) AS daily_will_it_rain,
+       coalesce(NOT contains(d.day.daily_will_it_snow::VARCHAR, '0'), true) AS daily_will_it_snow,
+       coalesce(NOT contains(d.day.daily_chance_of_snow::VARCHAR, '0'), true) AS daily_chance_of_snow,
+       d.day.uv AS uv, d.day.condition.text AS condition
+FROM f"""
+
+FORMAT_POPULATION_SQL = """
+WITH s AS (
+  SELECT COD, Nombre,
+         from_json(Data, '[{"Fecha":"BIGINT","Anyo":"BIGINT","Valor":"DOUBLE"}]')[1] AS o,
+         string_split(Nombre, '.') AS tokens
+  FROM census_series
+), d AS (
+  SELECT *, (timezone('Europe/Madrid', to_timestamp(o.Fecha / 1000)))::DATE AS day FROM s
+)
+SELECT concat_ws('', COD, strftime(day, '%Y-%m-%d')) AS sid, o.Anyo::INTEGER AS for_year, day AS date,
+       COD AS cod,
+       CASE WHEN contains(Nombre, 'Nacional') THEN 'National' ELSE tokens[2] END AS region,
+       CASE WHEN contains(Nombre, 'Total.') THEN 'Total'
+            WHEN coalesce(contains(tokens[3], 'Hombres'), false) THEN 'Male'
+            WHEN coalesce(contains(tokens[3], 'Mujeres'), false) THEN 'Female'
+            ELSE 'Total' END AS segment,
+       o.Valor AS population_count
+FROM d"""
+
+INCREMENTAL_EXTRACT_SQL = "SELECT * FROM erp_invoices WHERE starts_with(date_creation, '2024-03')"
+
+CHECK_FOREIGN_KEYS_SQL = rs.with_ctes(rs.SHIPMENTS_CTE, rs.PRICES_CTE, rs.TRANSACTIONS_CTE,
+                                      rs.SALES_CTE) + """
+SELECT 'shipments.product_id' AS reference, product_id AS value, count(*) AS rows FROM shipments
+  WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT id FROM erp_products WHERE id IS NOT NULL) GROUP BY ALL
+UNION ALL
+SELECT 'product_prices.product_id', product_id, count(*) FROM product_prices
+  WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT id FROM erp_products WHERE id IS NOT NULL) GROUP BY ALL
+UNION ALL
+SELECT 'product_prices.shipment_id', shipment_id, count(*) FROM product_prices
+  WHERE shipment_id IS NOT NULL AND shipment_id NOT IN (SELECT shipment_id FROM shipments WHERE shipment_id IS NOT NULL) GROUP BY ALL
+UNION ALL
+SELECT 'transactions.customer_id', customer_id, count(*) FROM transactions
+  WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT ref_customer FROM erp_invoices WHERE ref_customer IS NOT NULL) GROUP BY ALL
+UNION ALL
+SELECT 'sales.item_id', item_id, count(*) FROM sales
+  WHERE item_id IS NOT NULL AND item_id NOT IN (SELECT sid FROM product_prices WHERE sid IS NOT NULL) GROUP BY ALL
+UNION ALL
+SELECT 'sales.invoice_id', invoice_id, count(*) FROM sales
+  WHERE invoice_id IS NOT NULL AND invoice_id NOT IN (SELECT invoice_id FROM transactions WHERE invoice_id IS NOT NULL) GROUP BY ALL"""
+
+
+def _pk_check(table: str, source: str, keys: list[str]) -> str:
+    kv = " || '|' || ".join(f"coalesce(CAST({k} AS VARCHAR), '')" for k in keys)
+    anynull = " OR ".join(f"{k} IS NULL" for k in keys)
+    return (f"SELECT '{table}' AS table_name, key_value, count(*) AS rows FROM "
+            f"(SELECT {kv} AS key_value, ({anynull}) AS has_null FROM {source}) "
+            f"GROUP BY key_value HAVING count(*) > 1 OR bool_or(has_null)")
+
+
+CHECK_PRIMARY_KEYS_SQL = rs.with_ctes(rs.SHIPMENTS_CTE, rs.INVENTORY_CTE, rs.PRICES_CTE,
+                                      rs.TRANSACTIONS_CTE, rs.SALES_CTE, rs.OFFERS_CTE) + """,
+pk_products AS (SELECT DISTINCT id AS product_id, label, description, type FROM erp_products),
+pk_customers AS (SELECT DISTINCT ref_customer AS customer_id, firstname, lastname FROM erp_invoices),
+pk_offers AS (SELECT DISTINCT id AS offer_id, try_strptime(date_creation, '%Y-%m-%d')::DATE AS date,
+              discount_price, original_price, branch_id FROM erp_offers)
+""" + "\nUNION ALL\n".join([
+    _pk_check("products", "pk_products", ["product_id"]),
+    _pk_check("customers", "pk_customers", ["customer_id"]),
+    _pk_check("shipments", "shipments", ["shipment_id"]),
+    _pk_check("inventory", "inventory", ["shipment_id", "date"]),
+    _pk_check("product_prices", "product_prices", ["sid"]),
+    _pk_check("transactions", "transactions", ["invoice_id"]),
+    _pk_check("sales", "sales", ["sid"]),
+    _pk_check("offers", "pk_offers", ["offer_id"]),
+    _pk_check("offer_details", "offer_details", ["offer_id", "item_id"]),
+])
