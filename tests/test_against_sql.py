@@ -56,3 +56,16 @@ def test_prepare_job_matches_sql(spark, job, sql, folder):
     from tests.conftest import data_root
     source = os.path.join(data_root(), folder)
     assert_same(job(spark, source), duck(source), sql, job.__name__)
+
+from shelfwise.plans import graph as graph_plans
+
+GRAPH = [(getattr(graph_plans, n), getattr(graph_plans, n.upper() + "_SQL")) for n in graph_plans.SQL_CHECKED]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", GRAPH, ids=[f.__name__ for f, _ in GRAPH])
+def test_graph_job_matches_sql(spark, job, sql, folder):
+    import os
+    from tests.conftest import data_root
+    source = os.path.join(data_root(), folder)
+    assert_same(job(spark, source), duck(source), sql, job.__name__)
