@@ -69,3 +69,17 @@ def test_graph_job_matches_sql(spark, job, sql, folder):
     from tests.conftest import data_root
     source = os.path.join(data_root(), folder)
     assert_same(job(spark, source), duck(source), sql, job.__name__)
+
+from shelfwise.plans import weather as weather_plans
+
+WEATHER = [(getattr(weather_plans, n), getattr(weather_plans, n.upper() + "_SQL"))
+           for n in weather_plans.SQL_CHECKED]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", WEATHER, ids=[f.__name__ for f, _ in WEATHER])
+def test_weather_job_matches_sql(spark, job, sql, folder):
+    import os
+    from tests.conftest import data_root
+    source = os.path.join(data_root(), folder)
+    assert_same(job(spark, source), duck(source), sql, job.__name__)
