@@ -109,12 +109,15 @@ def sales_from_lines(lines: DataFrame, prices: DataFrame, keep_keys: bool = Fals
     A line joins every price row of its (branch_id, load_date) batch whose product
     id equals the line's ``product_ref``; unmatched lines drop out.
     """
+    priced = prices.select(
+        "date_modification", F.col("id").alias("price_product_id"), "fk_unit",
+        F.col("branch_id").alias("price_branch_id"), F.col("load_date").alias("price_load_date"))
     joined = lines.join(
-        prices.withColumnRenamed("id", "price_product_id"),
-        (lines["branch_id"] == prices["branch_id"])
-        & (lines["load_date"] == prices["load_date"])
+        priced,
+        (F.col("branch_id") == F.col("price_branch_id"))
+        & (F.col("load_date") == F.col("price_load_date"))
         & (F.col("line.product_ref") == F.col("price_product_id")),
-    ).drop(prices["branch_id"]).drop(prices["load_date"])
+    )
     item_id = concat_key("date_modification", "price_product_id")
     out = [
         concat_key(F.col("id"), item_id).alias("sid"),
@@ -194,19 +197,21 @@ FORECAST_COLUMNS = [
 ]
 
 
-def forecast(raw: DataFrame, numeric_flags: bool = False) -> DataFrame:
+def forecast(raw: DataFrame, numeric_flags: bool = False, keep: list[str] | tuple = ()) -> DataFrame:
     """Flatten each forecast response to one weather row from its first forecast day.
 
     Later days are ignored; an empty ``forecastday`` leaves the day fields null.
     The three flags follow the feed's text rule (see ``zero_digit_flag``);
-    ``numeric_flags=True`` uses ``value > 0`` instead.
+    ``numeric_flags=True`` uses ``value > 0`` instead.  ``keep`` names raw
+    columns to carry along in front (for example the response key).
     """
     loc = docs.parse("location", docs.LOCATION)
     first = F.get(docs.parse("forecast", docs.FORECAST).getField("forecastday"), 0)
     flag = (lambda c: c > 0) if numeric_flags else zero_digit_flag
-    flat = raw.distinct().select(loc.alias("loc"), first.alias("d"))
+    flat = raw.distinct().select(*keep, loc.alias("loc"), first.alias("d"))
     day = F.col("d.day")
     return flat.select(
+        *keep,
         concat_key(F.col("d.date"), F.col("loc.name")).alias("sid"),
         F.col("loc.name").alias("city_name"),
         F.col("loc.country").alias("country"),
