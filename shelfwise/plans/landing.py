@@ -32,7 +32,7 @@ def land_public_sources(spark: SparkSession, source_dir: str, root: str | None =
 
 
 INVOICE_DOCUMENT = T.StructType(
-    [f if f.name != "lines" else T.StructField("lines", docs.ddl_type(docs.INVOICE_LINES), True)
+    [f if f.name != "lines" else T.StructField("lines", docs.INVOICE_LINES_TYPE, True)
      for f in RAW_SCHEMAS["erp_invoices"].fields])
 
 

@@ -17,6 +17,13 @@ INVOICE_LINE = (
     "fk_offer:string>"
 )
 INVOICE_LINES = f"array<{INVOICE_LINE}>"
+INVOICE_LINE_TYPE = T.StructType([
+    T.StructField(name, dtype, True) for name, dtype in [
+        ("ref", T.StringType()), ("product_ref", T.StringType()), ("fk_product", T.StringType()),
+        ("libelle", T.StringType()), ("product_label", T.StringType()), ("qty", T.LongType()),
+        ("subprice", T.DoubleType()), ("price", T.DoubleType()), ("product_type", T.StringType()),
+        ("fk_product_type", T.StringType()), ("fk_offer", T.StringType())]])
+INVOICE_LINES_TYPE = T.ArrayType(INVOICE_LINE_TYPE, True)
 
 OFFER_DETAILS = "array<struct<item_id:string,qty:bigint>>"
 
@@ -51,8 +58,3 @@ def parse(col: str | Column, schema: str) -> Column:
     """Parse JSON text with a declared schema; malformed text gives null."""
     c = F.col(col) if isinstance(col, str) else col
     return F.from_json(c, schema, {"mode": "PERMISSIVE"})
-
-
-def ddl_type(schema: str) -> T.DataType:
-    """The Spark type of a declared document schema."""
-    return T._parse_datatype_string(schema)
