@@ -41,42 +41,50 @@ DEC = "decimal(38,0)"
 MOVER_FRACTIONS = (0, 1, 2, 3, 4)  # try all movers, then 1/2, 1/4, 1/8, 1/16 of them
 
 
-def _quality(adj: DataFrame, comm: DataFrame, node: DataFrame, two_m: int) -> int:
-    """4m²·Q of an assignment, exactly, in one job: Σ_c (2m·in_c − tot_c²)."""
-    cs = comm.select(F.col("id").alias("src"), F.col("c").alias("cs"))
-    cd = comm.select(F.col("id").alias("dst"), F.col("c").alias("cd"))
-    inside = (adj.join(cs, "src").join(cd, "dst").where(F.col("cs") == F.col("cd"))
-              .groupBy(F.col("cs").alias("c")).agg(F.sum("w").alias("inn")))
-    tot = comm.join(node, "id").groupBy("c").agg(F.sum("k").alias("tot"))
-    term = (F.lit(two_m).cast(DEC) * F.coalesce(F.col("inn"), F.lit(0)).cast(DEC)
-            - F.col("tot").cast(DEC) * F.col("tot").cast(DEC))
-    x = tot.join(inside, "c", "left").agg(F.sum(term).cast(DEC).alias("x")).first()["x"]
-    return int(x or 0)
-
-
-def _best_moves(adj: DataFrame, comm: DataFrame, node: DataFrame, two_m: int) -> DataFrame:
-    """Vertices with a strictly better neighbouring community: (id, target)."""
-    kic = (adj.where(F.col("src") != F.col("dst"))
-           .join(comm.select(F.col("id").alias("dst"), "c"), "dst")
-           .groupBy("src", "c").agg(F.sum("w").alias("kic")))
-    tot = comm.join(node, "id").groupBy("c").agg(F.sum("k").alias("tot"))
+def _neighbour_weights(adj: DataFrame, comm: DataFrame) -> DataFrame:
+    """k_ic: per vertex and neighbouring community, the weight between them (self-loops excluded)."""
+    return (adj.where(F.col("src") != F.col("dst"))
+            .join(comm.select(F.col("id").alias("dst"), "c"), "dst")
+            .groupBy("src", "c").agg(F.sum("w").alias("kic")))
+
+
+def _evaluate(kic: DataFrame, comm: DataFrame, node: DataFrame, two_m: int) -> tuple[int, DataFrame]:
+    """The exact 4m²·Q of an assignment and its candidate moves, from one k_ic table.
+
+    ``in_c`` is the k_ic of each vertex towards its own community plus the vertex's
+    self-loop; ``4m²·Q = Σ_c (2m·in_c − tot_c²)``.  A move (id, target) is kept when
+    the target scores strictly better than staying; between two single-vertex
+    communities only the move towards the smaller id is allowed, so two vertices
+    never swap places.
+    """
+    tot = comm.join(node, "id").groupBy("c").agg(F.sum("k").alias("tot"), F.count(F.lit(1)).alias("size"))
     cur = comm.select(F.col("id").alias("src"), F.col("c").alias("cur")).join(
-        node.select(F.col("id").alias("src"), "k"), "src")
+        node.select(F.col("id").alias("src"), "k", "loop"), "src")
+    own = kic.join(cur, "src").where(F.col("c") == F.col("cur")).groupBy(F.col("cur").alias("c")).agg(
+        F.sum("kic").alias("own"))
+    loops = cur.groupBy(F.col("cur").alias("c")).agg(F.sum("loop").alias("loops"))
+    inside = F.coalesce(F.col("own"), F.lit(0)) + F.coalesce(F.col("loops"), F.lit(0))
+    term = F.lit(two_m).cast(DEC) * inside.cast(DEC) - F.col("tot").cast(DEC) * F.col("tot").cast(DEC)
+    q = tot.join(own, "c", "left").join(loops, "c", "left").agg(F.sum(term).cast(DEC).alias("x")).first()["x"]
+
     cand = kic.join(cur, "src").join(tot, "c")
-    own = F.when(F.col("c") == F.col("cur"), F.col("k")).otherwise(F.lit(0))
+    minus_self = F.when(F.col("c") == F.col("cur"), F.col("k")).otherwise(F.lit(0))
     score = (F.lit(two_m).cast(DEC) * F.col("kic").cast(DEC)
-             - F.col("k").cast(DEC) * (F.col("tot") - own).cast(DEC)).cast(DEC)
-    scored = cand.select("src", "c", "cur", score.alias("score"))
+             - F.col("k").cast(DEC) * (F.col("tot") - minus_self).cast(DEC)).cast(DEC)
+    scored = cand.select("src", "c", "cur", "size", score.alias("score"))
     best = (scored.where(F.col("c") != F.col("cur"))
-            .groupBy("src").agg(F.min(F.struct((-F.col("score")).alias("neg"), F.col("c"))).alias("b")))
+            .groupBy("src").agg(F.min(F.struct((-F.col("score")).alias("neg"), F.col("c"), F.col("size")))
+                                .alias("b")))
     stay_k = scored.where(F.col("c") == F.col("cur")).select("src", F.col("score").alias("stay_kic"))
-    cur_tot = cur.join(tot.select(F.col("c").alias("cur"), "tot"), "cur")
-    stay_empty = (-F.col("k").cast(DEC) * (F.col("tot") - F.col("k")).cast(DEC)).cast(DEC)
+    cur_tot = cur.join(tot.select(F.col("c").alias("cur"), "tot", F.col("size").alias("cur_size")), "cur")
+    stay_alone = (-F.col("k").cast(DEC) * (F.col("tot") - F.col("k")).cast(DEC)).cast(DEC)
     stay = cur_tot.join(stay_k, "src", "left").select(
-        "src", F.coalesce(F.col("stay_kic"), stay_empty).alias("stay"))
-    return (best.join(stay, "src")
-            .where(-F.col("b.neg") > F.col("stay"))
-            .select(F.col("src").alias("id"), F.col("b.c").alias("target")))
+        "src", "cur", "cur_size", F.coalesce(F.col("stay_kic"), stay_alone).alias("stay"))
+    swap = (F.col("cur_size") == 1) & (F.col("b.size") == 1) & (F.col("b.c") > F.col("cur"))
+    moves = (best.join(stay, "src")
+             .where((-F.col("b.neg") > F.col("stay")) & ~swap)
+             .select(F.col("src").alias("id"), F.col("b.c").alias("target")))
+    return int(q or 0), moves
 
 
 def _keep(df: DataFrame) -> DataFrame:
@@ -105,21 +113,20 @@ def louvain(vertices: DataFrame, edges: DataFrame, max_levels: int = 10, max_rou
     if two_m == 0:
         return ids.select("id", F.lit(0).alias("level"), F.col("id").alias("community"))
 
-    node = _keep(ids.join(adj.groupBy(F.col("src").alias("id")).agg(F.sum("w").alias("k")), "id", "left")
-                 .fillna({"k": 0}))
+    node = _keep(ids.join(adj.groupBy(F.col("src").alias("id")).agg(
+        F.sum("w").alias("k"), F.sum(F.when(F.col("src") == F.col("dst"), F.col("w")).otherwise(0)).alias("loop")),
+        "id", "left").fillna({"k": 0, "loop": 0}))
     member = ids.select(F.col("id").alias("orig"), F.col("id").alias("node"))
     levels: list[DataFrame] = []
-    q = None
+    min_gain = tolerance * two_m * two_m  # tolerance in units of Q; 4m²·Q = (2m)²·Q
     for level in range(max_levels):
         comm = _keep(node.select("id", F.col("id").alias("c")))
-        if q is None:
-            q = _quality(adj, comm, node, two_m)  # unchanged by collapsing, so computed once
-        min_gain = tolerance * two_m * two_m  # tolerance in units of Q; 4m²·Q = (2m)²·Q
-        moved_any = False
+        kic = _neighbour_weights(adj, comm).persist(StorageLevel.MEMORY_AND_DISK)
+        q, moves = _evaluate(kic, comm, node, two_m)
+        q_start, moved_any = q, False
         for rnd in range(max_rounds):
-            moves = _best_moves(adj, comm, node, two_m).persist(StorageLevel.MEMORY_AND_DISK)
+            moves = moves.persist(StorageLevel.MEMORY_AND_DISK)
             if moves.isEmpty():
-                moves.unpersist()
                 break
             gain = 0
             for attempt, bits in enumerate(MOVER_FRACTIONS):
@@ -130,17 +137,21 @@ def louvain(vertices: DataFrame, edges: DataFrame, max_levels: int = 10, max_rou
                     chosen = moves.where(pick == 0)
                 trial = _keep(comm.join(chosen, "id", "left").select(
                     "id", F.coalesce(F.col("target"), F.col("c")).alias("c")))
-                q_new = _quality(adj, trial, node, two_m)
+                trial_kic = _neighbour_weights(adj, trial).persist(StorageLevel.MEMORY_AND_DISK)
+                q_new, trial_moves = _evaluate(trial_kic, trial, node, two_m)
                 log.info("level %d round %d attempt %d: Q %.6f -> %.6f", level, rnd, attempt,
                          q / two_m ** 2, q_new / two_m ** 2)
                 if q_new > q:
-                    comm.unpersist()
-                    comm, gain, q, moved_any = trial, q_new - q, q_new, True
+                    for old in (comm, kic, moves):
+                        old.unpersist()
+                    comm, kic, moves = trial, trial_kic, trial_moves
+                    gain, q, moved_any = q_new - q, q_new, True
                     break
                 trial.unpersist()
-            moves.unpersist()
+                trial_kic.unpersist()
             if gain <= min_gain:
                 break  # converged: the last round gained less than the tolerance
+        kic.unpersist()
         if not moved_any:
             break
         # Name each community by its smallest original member, then collapse it.
@@ -154,10 +165,14 @@ def louvain(vertices: DataFrame, edges: DataFrame, max_levels: int = 10, max_rou
         nd = to_name.select(F.col("id").alias("dst"), F.col("name").alias("nd"))
         new_adj = _keep(adj.join(ns, "src").join(nd, "dst").groupBy(
             F.col("ns").alias("src"), F.col("nd").alias("dst")).agg(F.sum("w").alias("w")))
-        new_node = _keep(node.join(to_name, "id").groupBy(F.col("name").alias("id")).agg(F.sum("k").alias("k")))
+        loops = new_adj.where(F.col("src") == F.col("dst")).select(F.col("src").alias("id"), F.col("w").alias("loop"))
+        new_node = _keep(node.join(to_name, "id").groupBy(F.col("name").alias("id")).agg(F.sum("k").alias("k"))
+                         .join(loops, "id", "left").fillna({"loop": 0}))
         adj.unpersist()
         node.unpersist()
         adj, node = new_adj, new_node
+        if q - q_start <= min_gain:
+            break  # this level barely helped; another would not either
     if not levels:
         return ids.select("id", F.lit(0).alias("level"), F.col("id").alias("community"))
     return reduce(DataFrame.unionByName, levels)
