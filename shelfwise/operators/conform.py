@@ -86,9 +86,9 @@ def invoice_lines(invoices: DataFrame) -> DataFrame:
     Null or empty ``lines`` give no row.  ``pos`` tells two identical lines of one
     invoice apart.
     """
-    # Rows equal in (id, load_date) are copies of one landed document.
+    # A hash distinct over the needed columns (keys only, no sort-based first()).
     return (
-        invoices.dropDuplicates(["id", "load_date"])
+        invoices.select("id", "date_creation", "lines", "branch_id", "load_date").distinct()
         .select(
             "id", "date_creation", "branch_id", "load_date",
             F.posexplode(docs.parse("lines", docs.INVOICE_LINES)).alias("pos", "line"),
