@@ -5,6 +5,11 @@ task.  Instead the rows are range-partitioned on the ordering key, sorted inside
 each partition and numbered locally; a tiny table of per-partition counts (one
 row per partition, so its size is bounded by the partition count, not the data)
 gives each partition its offset.  The result equals the global rank.
+
+The range-partitioned rows are checkpointed before they are used twice (for the
+counts and for the numbers): two separate range shuffles could sample different
+partition bounds, and the checkpoint also keeps the numbering stable when an
+executor is lost.
 """
 
 from __future__ import annotations
@@ -12,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.session import work_root
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row's index in its low 33 bits
 
 
@@ -23,6 +30,7 @@ def number_rows(df: DataFrame, order_by: list[str], name: str = "n",
     first; strings sort in byte order.
     """
     spark = df.sparkSession
+    work_root(spark)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (
@@ -31,6 +39,7 @@ def number_rows(df: DataFrame, order_by: list[str], name: str = "n",
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id()
                     - F.shiftleft(F.col("_part").cast("bigint"), _LOCAL_BITS))
+        .checkpoint(eager=True)
     )
     counts = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(

@@ -134,7 +134,9 @@ class _OffsetReader(DataSourceReader):
         total = int(self.count(self.model, self.domain))
         return [_Offset(o) for o in range(0, total, self.limit)]
 
-    def read(self, partition: _Offset) -> Iterator[tuple]:
+    def read(self, partition: _Offset | None) -> Iterator[tuple]:
+        if partition is None:  # no records matched: Spark still asks one empty partition
+            return
         for r in self.fetch(self.model, self.domain, self.fields, self.limit, partition.offset):
             yield _to_row(r, self.schema)
 
@@ -179,7 +181,9 @@ class _KeyedReader(DataSourceReader):
     def partitions(self) -> Sequence[InputPartition]:
         return [_Key(k) for k in self.keys]
 
-    def read(self, partition: _Key) -> Iterator[tuple]:
+    def read(self, partition: _Key | None) -> Iterator[tuple]:
+        if partition is None:
+            return
         answer = self.fetch(partition.key, self.options)
         for r in (answer if isinstance(answer, list) else [answer]):
             yield _to_row(r, self.schema)
