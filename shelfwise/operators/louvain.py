@@ -48,7 +48,7 @@ def _neighbour_weights(adj: DataFrame, comm: DataFrame) -> DataFrame:
             .groupBy("src", "c").agg(F.sum("w").alias("kic")))
 
 
-def _evaluate(kic: DataFrame, comm: DataFrame, node: DataFrame, two_m: int) -> tuple[int, DataFrame]:
+def _evaluate(kic: DataFrame, comm: DataFrame, node: DataFrame, two_m: int) -> tuple[int, DataFrame, list]:
     """The exact 4m²·Q of an assignment and its candidate moves, from one k_ic table.
 
     ``in_c`` is the k_ic of each vertex towards its own community plus the vertex's
@@ -57,9 +57,11 @@ def _evaluate(kic: DataFrame, comm: DataFrame, node: DataFrame, two_m: int) -> t
     communities only the move towards the smaller id is allowed, so two vertices
     never swap places.
     """
-    tot = comm.join(node, "id").groupBy("c").agg(F.sum("k").alias("tot"), F.count(F.lit(1)).alias("size"))
+    # Small per-community and per-vertex tables, used by both the score and the moves.
+    tot = comm.join(node, "id").groupBy("c").agg(F.sum("k").alias("tot"), F.count(F.lit(1)).alias("size")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     cur = comm.select(F.col("id").alias("src"), F.col("c").alias("cur")).join(
-        node.select(F.col("id").alias("src"), "k", "loop"), "src")
+        node.select(F.col("id").alias("src"), "k", "loop"), "src").persist(StorageLevel.MEMORY_AND_DISK)
     own = kic.join(cur, "src").where(F.col("c") == F.col("cur")).groupBy(F.col("cur").alias("c")).agg(
         F.sum("kic").alias("own"))
     loops = cur.groupBy(F.col("cur").alias("c")).agg(F.sum("loop").alias("loops"))
@@ -84,7 +86,7 @@ def _evaluate(kic: DataFrame, comm: DataFrame, node: DataFrame, two_m: int) -> t
     moves = (best.join(stay, "src")
              .where((-F.col("b.neg") > F.col("stay")) & ~swap)
              .select(F.col("src").alias("id"), F.col("b.c").alias("target")))
-    return int(q or 0), moves
+    return int(q or 0), moves, [tot, cur]
 
 
 def _keep(df: DataFrame) -> DataFrame:
@@ -122,7 +124,7 @@ def louvain(vertices: DataFrame, edges: DataFrame, max_levels: int = 10, max_rou
     for level in range(max_levels):
         comm = _keep(node.select("id", F.col("id").alias("c")))
         kic = _neighbour_weights(adj, comm).persist(StorageLevel.MEMORY_AND_DISK)
-        q, moves = _evaluate(kic, comm, node, two_m)
+        q, moves, held = _evaluate(kic, comm, node, two_m)
         q_start, moved_any = q, False
         for rnd in range(max_rounds):
             moves = moves.persist(StorageLevel.MEMORY_AND_DISK)
@@ -138,20 +140,21 @@ def louvain(vertices: DataFrame, edges: DataFrame, max_levels: int = 10, max_rou
                 trial = _keep(comm.join(chosen, "id", "left").select(
                     "id", F.coalesce(F.col("target"), F.col("c")).alias("c")))
                 trial_kic = _neighbour_weights(adj, trial).persist(StorageLevel.MEMORY_AND_DISK)
-                q_new, trial_moves = _evaluate(trial_kic, trial, node, two_m)
+                q_new, trial_moves, trial_held = _evaluate(trial_kic, trial, node, two_m)
                 log.info("level %d round %d attempt %d: Q %.6f -> %.6f", level, rnd, attempt,
                          q / two_m ** 2, q_new / two_m ** 2)
                 if q_new > q:
-                    for old in (comm, kic, moves):
+                    for old in (comm, kic, moves, *held):
                         old.unpersist()
-                    comm, kic, moves = trial, trial_kic, trial_moves
+                    comm, kic, moves, held = trial, trial_kic, trial_moves, trial_held
                     gain, q, moved_any = q_new - q, q_new, True
                     break
-                trial.unpersist()
-                trial_kic.unpersist()
+                for discarded in (trial, trial_kic, *trial_held):
+                    discarded.unpersist()
             if gain <= min_gain:
                 break  # converged: the last round gained less than the tolerance
-        kic.unpersist()
+        for old in (kic, moves, *held):
+            old.unpersist()
         if not moved_any:
             break
         # Name each community by its smallest original member, then collapse it.
