@@ -77,12 +77,13 @@ def expiry_action_list(duration: DataFrame, markdowns: DataFrame) -> DataFrame:
 def price_schedule(shipments: DataFrame, prices: DataFrame, products: DataFrame) -> DataFrame:
     """Each lot's scheduled price at 30, 28, ... 2 days before expiry.
 
-    The list price is the lot's latest price row; the scheduled price is the
+    The list price is the lot's latest price row (then greatest sid, then greatest
+    price); the scheduled price is the
     midpoint of the step's band times the list price.  The steps are expanded
     per lot with ``explode`` over a constant array, not with a join.
     """
     list_price = prices.groupBy("shipment_id").agg(
-        F.max_by(F.struct("product_id", "selling_price"), F.struct("date", "sid")).alias("p"))
+        F.max_by(F.struct("product_id", "selling_price"), F.struct("date", "sid", "selling_price")).alias("p"))
     steps = F.array(*[F.struct(F.lit(dd).alias("days_to_expiry"), F.lit(lo).alias("min_pct"),
                                F.lit(hi).alias("max_pct")) for dd, lo, hi in SCHEDULE_BANDS])
     lots = (shipments.where(F.col("expiry_date").isNotNull()).select("shipment_id", "expiry_date")

@@ -204,3 +204,42 @@ pk_offers AS (SELECT DISTINCT id AS offer_id, try_strptime(date_creation, '%Y-%m
     _pk_check("offers", "pk_offers", ["offer_id"]),
     _pk_check("offer_details", "offer_details", ["offer_id", "item_id"]),
 ])
+
+
+def _required(table: str, col: str, expr: str, kind: str) -> str:
+    missing = f"{expr} IS NULL" + (f" OR {expr} = ''" if kind in ("string", "date") else "")
+    bad = f"{expr} IS NOT NULL AND try_strptime({expr}, '%Y-%m-%d') IS NULL" if kind == "date" else "false"
+    return (f"SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) FILTER (WHERE {missing}) AS nulls, "
+            f"count(*) FILTER (WHERE {bad}) AS bad_type FROM {table}")
+
+
+_FIRST_DAY = "json_extract_string(forecast, '$.forecastday[0].date')"
+CHECK_REQUIRED_COLUMNS_SQL = "\nUNION ALL\n".join([
+    _required("erp_stock", "id", "id", "string"), _required("erp_stock", "product_id", "product_id", "string"),
+    _required("erp_stock", "date_creation", "date_creation", "date"), _required("erp_stock", "qty", "qty", "value"),
+    _required("erp_stock", "eatby", "eatby", "date"),
+    _required("erp_inventory", "stock_id", "stock_id", "string"), _required("erp_inventory", "date", "date", "date"),
+    _required("erp_inventory", "qty", "qty", "value"),
+    _required("erp_products", "id", "id", "string"),
+    _required("erp_products", "date_modification", "date_modification", "date"),
+    _required("erp_products", "price", "price", "value"), _required("erp_products", "cost_price", "cost_price", "value"),
+    _required("erp_products", "fk_unit", "fk_unit", "string"),
+    _required("erp_invoices", "id", "id", "string"), _required("erp_invoices", "date_creation", "date_creation", "date"),
+    _required("erp_invoices", "ref_customer", "ref_customer", "string"),
+    _required("erp_invoices", "firstname", "firstname", "string"),
+    _required("erp_invoices", "lastname", "lastname", "string"),
+    _required("erp_invoices", "totalpaid", "totalpaid", "value"),
+    _required("weather_forecasts", "forecast.forecastday[0].date", _FIRST_DAY, "date"),
+    _required("weather_forecasts", "location.name", "json_extract_string(location, '$.name')", "string"),
+    _required("census_series", "COD", "COD", "string"),
+])
+
+_CONFLICTS = """
+WITH cand AS (SELECT DISTINCT load_date, branch_id, {key} AS {name}, {values} FROM {table})
+SELECT load_date, branch_id, {name} FROM cand GROUP BY load_date, branch_id, {name} HAVING count(*) > 1"""
+PRODUCT_BATCH_CONFLICTS_SQL = _CONFLICTS.format(key="id", name="product_id", values="label, description, type",
+                                                table="erp_products")
+CUSTOMER_BATCH_CONFLICTS_SQL = _CONFLICTS.format(key="ref_customer", name="customer_id",
+                                                 values="firstname, lastname", table="erp_invoices")
+
+SQL_CHECKED = ["check_required_columns", "product_batch_conflicts", "customer_batch_conflicts"]

@@ -246,7 +246,34 @@ FROM dte d LEFT JOIN (SELECT * FROM markdown WHERE new_price IS NOT NULL) m
   ON m.product_id = d.product_id AND m.shipment_id = d.shipment_id
 WHERE d.days_to_expiry >= 0"""
 
+_SCHEDULE = rs.with_ctes(rs.SHIPMENTS_CTE, rs.PRICES_CTE, rs.PRODUCTS_CTE) + """,
+lp AS (SELECT shipment_id, product_id, selling_price AS list_price FROM (
+  SELECT *, row_number() OVER (PARTITION BY shipment_id
+                               ORDER BY date DESC NULLS LAST, sid DESC NULLS LAST, selling_price DESC NULLS LAST) AS rn
+  FROM product_prices) WHERE rn = 1),
+steps AS (SELECT * FROM (VALUES (30, 0.9, 1.0), (28, 0.9, 0.95), (26, 0.87, 0.9), (24, 0.85, 0.9),
+  (22, 0.82, 0.87), (20, 0.8, 0.85), (18, 0.75, 0.85), (16, 0.75, 0.8), (14, 0.7, 0.75), (12, 0.55, 0.65),
+  (10, 0.3, 0.4), (8, 0.25, 0.3), (6, 0.25, 0.25), (4, 0.15, 0.2), (2, 0.1, 0.15)) t(d, lo, hi)),
+schedule AS (
+  SELECT lp.product_id, p.label AS product, s.shipment_id, st.d AS days_to_expiry,
+         (s.expiry_date - st.d::INTEGER) AS schedule_date, st.lo::DOUBLE AS min_pct, st.hi::DOUBLE AS max_pct,
+         lp.list_price, lp.list_price * (st.lo::DOUBLE + st.hi::DOUBLE) / 2 AS updated_price
+  FROM (SELECT DISTINCT shipment_id, expiry_date FROM shipments WHERE expiry_date IS NOT NULL) s
+  JOIN lp USING (shipment_id) LEFT JOIN products p ON p.product_id = lp.product_id, steps st
+),
+chosen AS (SELECT product_id FROM schedule GROUP BY product_id
+           ORDER BY count(DISTINCT shipment_id) DESC, product_id LIMIT 1)"""
+FEED_PRICE_SCHEDULE_SQL = _SCHEDULE + " SELECT * FROM schedule"
+DASH_PRICE_MOVEMENTS_SQL = _SCHEDULE + """
+SELECT product_id, shipment_id, days_to_expiry, sum(updated_price) AS updated_price
+FROM schedule WHERE product_id IN (SELECT product_id FROM chosen) GROUP BY ALL"""
+DASH_PRICE_RANGE_SQL = _SCHEDULE + """
+SELECT product_id, 2 AS from_day, 10 AS to_day, max(updated_price) AS max_price, min(updated_price) AS min_price
+FROM schedule WHERE product_id IN (SELECT product_id FROM chosen) AND days_to_expiry BETWEEN 2 AND 10
+GROUP BY product_id"""
+
 SQL_CHECKED = [
+    "feed_price_schedule", "dash_price_movements", "dash_price_range",
     "invoice_baskets", "copurchase_edges", "undirected_adjacency", "category_modularity",
     "product_vertices", "stock_edges", "markdown_prices", "expiry_action_list",
 ]

@@ -34,6 +34,7 @@ CASES = [
     (stock.union_inventory_snapshots, stock.UNION_INVENTORY_SNAPSHOTS_SQL),
 ]
 CASES += [(getattr(kpi, n), getattr(kpi, n.upper() + "_SQL")) for n in kpi.SQL_CHECKED]
+CASES += [(getattr(conformed, n), getattr(conformed, n.upper() + "_SQL")) for n in conformed.SQL_CHECKED]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
