@@ -113,6 +113,20 @@ def waste_by_type_month(waste: DataFrame) -> DataFrame:
     )
 
 
+def waste_by_branch_month(waste: DataFrame) -> DataFrame:
+    """Units wasted and revenue lost per branch and month of expiry, for store managers."""
+    return (
+        waste.groupBy("branch_id", month_start("expiry_date").alias("expiry_month"))
+        .agg(
+            F.count(F.lit(1)).alias("lots"),
+            F.sum("original_qty").cast("bigint").alias("received"),
+            F.sum("stock_wasted").cast("bigint").alias("wasted"),
+            exact_sum("revenue_lost").alias("revenue_lost"),
+        )
+        .withColumn("share_wasted", ratio(F.col("wasted"), F.col("received")))
+    )
+
+
 def avg_shelf_life(shipments: DataFrame, products: DataFrame) -> DataFrame:
     """Mean days from receipt to expiry per product type, one vote per shipment row."""
     return (

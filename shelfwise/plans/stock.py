@@ -27,6 +27,11 @@ def waste_by_type_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return stock.waste_by_type_month(stock_waste(spark, source_dir))
 
 
+def waste_by_branch_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units wasted and revenue lost per branch and month of expiry."""
+    return stock.waste_by_branch_month(stock_waste(spark, source_dir))
+
+
 def avg_shelf_life(spark: SparkSession, source_dir: str) -> DataFrame:
     r = Retail(spark, source_dir)
     return stock.avg_shelf_life(r.shipments, r.products)
@@ -119,6 +124,13 @@ SELECT product_type, date_trunc('month', expiry_date)::DATE AS expiry_month, cou
        CASE WHEN sum(original_qty) = 0 THEN NULL ELSE sum(stock_wasted) / sum(original_qty) END AS share_wasted
 FROM w GROUP BY ALL"""
 
+WASTE_BY_BRANCH_MONTH_SQL = "WITH w AS (" + STOCK_WASTE_SQL + """)
+SELECT branch_id, date_trunc('month', expiry_date)::DATE AS expiry_month, count(*) AS lots,
+       sum(original_qty)::BIGINT AS received, sum(stock_wasted)::BIGINT AS wasted,
+       sum(revenue_lost) AS revenue_lost,
+       CASE WHEN sum(original_qty) = 0 THEN NULL ELSE sum(stock_wasted) / sum(original_qty) END AS share_wasted
+FROM w GROUP BY ALL"""
+
 AVG_SHELF_LIFE_SQL = _STOCK_CTES + """
 SELECT p.type AS product_type, avg(datediff('day', s.date, s.expiry_date)) AS avg_shelf_life
 FROM shipments s JOIN products p ON p.product_id = s.product_id GROUP BY p.type"""

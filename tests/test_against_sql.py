@@ -26,6 +26,7 @@ CASES = [
     (stock.first_post_expiry_snapshot, stock.FIRST_POST_EXPIRY_SNAPSHOT_SQL),
     (stock.stock_waste, stock.STOCK_WASTE_SQL),
     (stock.waste_by_type_month, stock.WASTE_BY_TYPE_MONTH_SQL),
+    (stock.waste_by_branch_month, stock.WASTE_BY_BRANCH_MONTH_SQL),
     (stock.avg_shelf_life, stock.AVG_SHELF_LIFE_SQL),
     (stock.duration_to_expiry, stock.DURATION_TO_EXPIRY_SQL),
     (stock.sellable_inventory, stock.SELLABLE_INVENTORY_SQL),
