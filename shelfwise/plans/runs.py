@@ -61,8 +61,13 @@ def _append_new(spark: SparkSession, df: DataFrame, path: str) -> int:
         stored = None
     new = df
     if stored is not None:
-        cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(stored[c]) for c in df.columns])
-        new = df.join(stored, cond, "left_anti")
+        # Match on a row hash first, so only stored rows that could equal a new row
+        # take part in the exact null-safe comparison (the store is scanned, not shuffled).
+        row_hash = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_row")
+        new_h = df.select("*", row_hash)
+        near = stored.select("*", row_hash).join(new_h.select("_row").distinct(), "_row", "left_semi")
+        same = reduce(lambda a, b: a & b, [new_h[c].eqNullSafe(near[c]) for c in df.columns])
+        new = new_h.join(near, (new_h["_row"] == near["_row"]) & same, "left_anti").drop("_row")
     new = new.persist()
     added = new.count()
     new.write.mode("append").parquet(path)
