@@ -31,22 +31,27 @@ def customer_batch_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def format_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Inbound lots: one row per distinct stock movement, dates parsed, repeats landed twice counted once."""
     return Retail(spark, source_dir).shipments
 
 
 def format_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stock counts: units left of a lot on a count day, one row per distinct count."""
     return Retail(spark, source_dir).inventory
 
 
 def format_product_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price rows: selling and cost price of a product for one lot from a price day (sid = day + product)."""
     return Retail(spark, source_dir).product_prices
 
 
 def format_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoice headers: invoice, day, customer and the amount paid as delivered."""
     return Retail(spark, source_dir).transactions
 
 
 def format_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sale rows: every invoice line matched to the price rows landed in the same branch batch."""
     return Retail(spark, source_dir).sales
 
 
@@ -56,10 +61,12 @@ def format_offers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def format_forecast(spark: SparkSession, source_dir: str, numeric_flags: bool = False) -> DataFrame:
+    """One weather row per distinct forecast response, from its first forecast day."""
     return conform.forecast(RawTables(spark, source_dir).weather_forecasts, numeric_flags)
 
 
 def format_population(spark: SparkSession, source_dir: str, tz: str = "Europe/Madrid") -> DataFrame:
+    """Population rows from each census series: year, day, region and sex segment."""
     return conform.population(RawTables(spark, source_dir).census_series, tz)
 
 
@@ -70,6 +77,7 @@ def incremental_extract(spark: SparkSession, source_dir: str, day: str = "2024-0
 
 
 def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Key values repeated or null in the conformed tables, per table."""
     r = Retail(spark, source_dir)
     raw = r.raw
     return quality.primary_key_violations({
@@ -88,6 +96,7 @@ def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """References of the conformed tables that point at no parent row."""
     r = Retail(spark, source_dir)
     products = r.raw.erp_products.select("id")
     customers = r.raw.erp_invoices.select("ref_customer")
@@ -103,6 +112,7 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_required_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per checked raw column: null or empty values and values that do not parse."""
     return quality.required_column_report(RawTables(spark, source_dir))
 
 

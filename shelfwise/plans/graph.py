@@ -14,20 +14,24 @@ AS_OF = "2024-06-15"
 
 
 def invoice_baskets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sorted product ids of each invoice, repeats kept."""
     r = Retail(spark, source_dir)
     return graph.invoice_baskets(r.sales, r.product_prices)
 
 
 def copurchase_edges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Co-purchase graph: per product pair, the sum over invoices of both line counts multiplied."""
     r = Retail(spark, source_dir)
     return graph.copurchase_edges(r.sales, r.product_prices)
 
 
 def undirected_adjacency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both directions of each co-purchase edge with the weighted degree of the source."""
     return graph.undirected_adjacency(copurchase_edges(spark, source_dir))
 
 
 def category_modularity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Modularity of the co-purchase graph with product types as communities."""
     r = Retail(spark, source_dir)
     edges = graph.copurchase_edges(r.sales, r.product_prices).persist()
     membership = r.products.select(F.col("product_id").alias("id"), F.col("type").alias("community"))
@@ -35,6 +39,7 @@ def category_modularity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_vertices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One graph vertex per known product."""
     return graph.product_vertices(Retail(spark, source_dir).products)
 
 
@@ -44,6 +49,7 @@ def _priced_stock_with_day(r: Retail) -> DataFrame:
 
 
 def stock_edges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """An edge from each product to each sellable lot, with units left and current price."""
     r = Retail(spark, source_dir)
     return graph.stock_edges(_priced_stock_with_day(r), r.products,
                              stock.sellable_shipments(r.shipments, r.inventory))
@@ -96,15 +102,18 @@ def community_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dash_community_modularity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean and summed modularity per community, the largest seven named A-G."""
     return dashboard.community_modularity(_report(Retail(spark, source_dir)))
 
 
 def dash_community_products(spark: SparkSession, source_dir: str,
                             community_ids: list[int] | None = None) -> DataFrame:
+    """Per community and label: summed first-level id and modularity."""
     return dashboard.community_products(_report(Retail(spark, source_dir)), community_ids)
 
 
 def dash_community_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct product labels per community."""
     return dashboard.community_sizes(_report(Retail(spark, source_dir)))
 
 
@@ -115,22 +124,26 @@ def _markdowns(r: Retail, as_of: str) -> DataFrame:
 
 
 def markdown_prices(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """A marked-down price for each stocked lot close to expiry."""
     return _markdowns(Retail(spark, source_dir), as_of)
 
 
 def offer_recommendations(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Markdown recommendations tagged with their first-level community bundle."""
     r = Retail(spark, source_dir)
     comms = _communities(r, graph.copurchase_edges(r.sales, r.product_prices))
     return pricing.offer_recommendations(_markdowns(r, as_of), comms)
 
 
 def expiry_action_list(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """A store action list: expiry bands and the recommended markdown."""
     r = Retail(spark, source_dir)
     duration = stock.duration_to_expiry(r.shipments, r.inventory, r.products, as_of)
     return pricing.expiry_action_list(duration, _markdowns(r, as_of))
 
 
 def feed_price_schedule(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The scheduled price of each lot at 30, 28, ... 2 days before expiry."""
     r = Retail(spark, source_dir)
     return pricing.price_schedule(r.shipments, r.product_prices, r.products)
 
@@ -145,6 +158,7 @@ def _chosen_product(schedule: DataFrame, product_id: str | None) -> DataFrame:
 
 
 def dash_price_movements(spark: SparkSession, source_dir: str, product_id: str | None = None) -> DataFrame:
+    """Summed scheduled price per lot and day to expiry for one product."""
     schedule = _chosen_product(feed_price_schedule(spark, source_dir), product_id)
     return (schedule.groupBy("product_id", "shipment_id", "days_to_expiry")
             .agg(F.sum("updated_price").alias("updated_price")))
@@ -152,6 +166,7 @@ def dash_price_movements(spark: SparkSession, source_dir: str, product_id: str |
 
 def dash_price_range(spark: SparkSession, source_dir: str, product_id: str | None = None,
                      lo: int = 2, hi: int = 10) -> DataFrame:
+    """Highest and lowest scheduled price of one product over days lo..hi."""
     schedule = _chosen_product(feed_price_schedule(spark, source_dir), product_id)
     return (schedule.where(F.col("days_to_expiry").between(lo, hi)).groupBy("product_id")
             .agg(F.max("updated_price").alias("max_price"), F.min("updated_price").alias("min_price"))

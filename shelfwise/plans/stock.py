@@ -14,16 +14,19 @@ AS_OF = "2024-06-15"
 
 
 def remaining_stock(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units left of every lot at its latest count, empty and expired lots included."""
     r = Retail(spark, source_dir)
     return stock.remaining_stock(r.shipments, r.inventory, r.products)
 
 
 def stock_waste(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units of each lot still on the shelf at expiry and the revenue they lost."""
     r = Retail(spark, source_dir)
     return stock.stock_waste(r.shipments, r.inventory, r.products, r.product_prices)
 
 
 def waste_by_type_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Waste rolled up per product type and month of expiry."""
     return stock.waste_by_type_month(stock_waste(spark, source_dir))
 
 
@@ -33,35 +36,42 @@ def waste_by_branch_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def avg_shelf_life(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean days from receipt to expiry per product type."""
     r = Retail(spark, source_dir)
     return stock.avg_shelf_life(r.shipments, r.products)
 
 
 def duration_to_expiry(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Stock on hand at ``as_of`` with days to expiry and urgency bands."""
     r = Retail(spark, source_dir)
     return stock.duration_to_expiry(r.shipments, r.inventory, r.products, as_of)
 
 
 def latest_inventory_as_of(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """The newest count of each lot on or before ``as_of``."""
     return stock.latest_count(Retail(spark, source_dir).inventory, as_of)
 
 
 def sellable_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lots whose latest count shows units left before expiry."""
     r = Retail(spark, source_dir)
     return stock.sellable_inventory(r.shipments, r.inventory)
 
 
 def sellable_shipments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipment vertices of the stock graph: sellable lots with expiry and units."""
     r = Retail(spark, source_dir)
     return stock.sellable_shipments(r.shipments, r.inventory)
 
 
 def priced_stock(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Price rows of sellable lots with the units on hand."""
     r = Retail(spark, source_dir)
     return stock.priced_stock(r.product_prices, stock.sellable_inventory(r.shipments, r.inventory))
 
 
 def first_post_expiry_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first count of each lot on or after its expiry day, if any."""
     r = Retail(spark, source_dir)
     return stock.first_count_after_expiry(r.shipments, r.inventory).select(
         "shipment_id", "expiry_date", "count_date", F.col("count_quantity").alias("quantity"))

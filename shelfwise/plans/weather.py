@@ -12,17 +12,20 @@ START, END, SEED = "2023-01-01", "2025-01-01", "42"
 
 def seasonal_backfill(spark: SparkSession, source_dir: str, start: str = START, end: str = END,
                       seed: str = SEED) -> DataFrame:
+    """For each city and target day, the observed day of the same season that fills it."""
     return weather.seasonal_backfill(RawTables(spark, source_dir).weather_history, start, end, seed)
 
 
 def restamp_hours(spark: SparkSession, source_dir: str, start: str = START, end: str = END,
                   seed: str = SEED) -> DataFrame:
+    """The hours of the source day moved to the target day, epochs in the city time zone."""
     history = RawTables(spark, source_dir).weather_history
     return weather.restamp_hours(weather.seasonal_backfill(history, start, end, seed), history)
 
 
 def backfill_forecast_documents(spark: SparkSession, source_dir: str, start: str = START, end: str = END,
                                 seed: str = SEED) -> DataFrame:
+    """Backfilled days shaped as forecast responses for the target days."""
     history = RawTables(spark, source_dir).weather_history
     return weather.backfill_forecast_documents(weather.seasonal_backfill(history, start, end, seed), history, seed)
 
