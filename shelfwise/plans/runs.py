@@ -12,6 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise.operators import conform, graph, kpi, louvain, pricing, stock
 from shelfwise.operators.upsert import CUSTOMER_VALUES, PRODUCT_VALUES, batch_upsert
@@ -121,6 +122,30 @@ def format_batch_run(spark: SparkSession, source_dir: str, day: str | None = Non
     return format_landed(spark, landing_root, new_run_dir(spark, "retail"), day, branch_id)
 
 
+def refresh_stock_graph(spark: SparkSession, source_dir: str, graph_root: str) -> DataFrame:
+    """Refresh a stored product graph from the conformed tables.
+
+    Shipment vertices and stock edges are replaced by the current sellable lots;
+    product vertices are upserted by id (a relabelled product keeps one vertex);
+    stored co-purchase edges are left as they are.  Returns (table, rows).
+    """
+    from shelfwise.plans.retail import Retail
+    r = Retail(spark, source_dir)
+    sellable = stock.sellable_shipments(r.shipments, r.inventory)
+    priced = stock.priced_stock(r.product_prices, stock.sellable_inventory(r.shipments, r.inventory),
+                                with_date=True)
+    vertices = VersionedStore(spark, f"{graph_root}/product_vertices", T.StructType(
+        [T.StructField(c, T.StringType()) for c in ("id", "label", "type")]))
+    before = vertices.current_version()
+    vertices.write(graph.product_vertices(r.products, vertices.read()), (before or 0) + 1)
+    sellable.write.mode("overwrite").parquet(f"{graph_root}/shipment_vertices")
+    graph.stock_edges(priced, r.products, sellable).write.mode("overwrite").parquet(f"{graph_root}/stock_edges")
+    counts = [("product_vertices", vertices.read().count())]
+    for name in ("shipment_vertices", "stock_edges"):
+        counts.append((name, spark.read.parquet(f"{graph_root}/{name}").count()))
+    return spark.createDataFrame(counts, "table string, rows bigint")
+
+
 def exploitation_run(spark: SparkSession, source_dir: str, out_root: str | None = None,
                      as_of: str = "2024-06-15", window_end: str = "2024-12-31",
                      kpi_as_of: str = "2024-09-30") -> DataFrame:

@@ -35,3 +35,12 @@ def test_published_tables_and_views_answer_sql(spark):
     sales = spark.sql("SELECT count(*) FROM retail.sales").first()[0]
     assert sales > 0
     assert spark.sql("SELECT count(*) FROM avg_shelf_life").first()[0] > 0
+
+
+def test_stock_graph_refresh_replaces_lots_and_keeps_one_vertex_per_product(spark):
+    root = tempfile.mkdtemp(prefix="graph-")
+    first = dict(map(tuple, runs.refresh_stock_graph(spark, _source(), root).collect()))
+    again = dict(map(tuple, runs.refresh_stock_graph(spark, _source(), root).collect()))
+    assert first == again
+    products = read_raw(spark, _source(), "erp_products").select("id").distinct().count()
+    assert first["product_vertices"] <= products and first["stock_edges"] > 0
