@@ -80,18 +80,18 @@ def transactions(invoices: DataFrame) -> DataFrame:
     )
 
 
-def invoice_lines(invoices: DataFrame) -> DataFrame:
+def invoice_lines(invoices: DataFrame, schema: str = docs.INVOICE_LINES) -> DataFrame:
     """One row per line of each distinct invoice document, with its position.
 
     Null or empty ``lines`` give no row.  ``pos`` tells two identical lines of one
-    invoice apart.
+    invoice apart.  ``schema`` may name fewer line fields when fewer are needed.
     """
     # A hash distinct over the needed columns (keys only, no sort-based first()).
     return (
         invoices.select("id", "date_creation", "lines", "branch_id", "load_date").distinct()
         .select(
             "id", "date_creation", "branch_id", "load_date",
-            F.posexplode(docs.parse("lines", docs.INVOICE_LINES)).alias("pos", "line"),
+            F.posexplode(docs.parse("lines", schema)).alias("pos", "line"),
         )
     )
 
@@ -137,7 +137,7 @@ def sales_from_lines(lines: DataFrame, prices: DataFrame, keep_keys: bool = Fals
 
 def sales(invoices: DataFrame, products: DataFrame) -> DataFrame:
     """Sale rows: invoice lines matched to their batch's price rows."""
-    return sales_from_lines(invoice_lines(invoices), batch_price_rows(products))
+    return sales_from_lines(invoice_lines(invoices, docs.SALE_LINES), batch_price_rows(products))
 
 
 def offers(raw_offers: DataFrame) -> DataFrame:
