@@ -166,6 +166,7 @@ def offers_with_details(raw_offers: DataFrame) -> DataFrame:
 
 
 def offer_details(raw_offers: DataFrame) -> DataFrame:
+    """Offer details: which price row (item_id) an offer bundles and how many units."""
     return offers_with_details(raw_offers).select("offer_id", "item_id", "quantity", "branch_id")
 
 
