@@ -167,8 +167,10 @@ def near_duplicate_groups(texts: DataFrame, *, key: str = "doc_id", text: str =
     left = (rows.where("n > 0").select("row", "n", "print").join(own, "row", "left")
             .where(F.coalesce("own", F.lit(0)) <= F.col("n") - _least_overlap(F.col("n"), similarity)))
     classes = left.groupBy("print").agg(F.min("row").alias("row"), F.first("n").alias("n")).checkpoint()
-    wanted = rows.select("row", F.col("key").alias("wanted")).join(classes, "row").select("wanted")
-    sets = (source.join(wanted, source["key"].eqNullSafe(wanted["wanted"]), "left_semi").mapInArrow(_full_sets(words), "print binary, shingles array<long>")
+    wanted = rows.select("row", "key").join(classes, "row").select("key").checkpoint()
+    maybe, _ = tables.split_by_keys(source, "key", wanted)
+    wanted = wanted.withColumnRenamed("key", "wanted")
+    sets = (maybe.join(wanted, maybe["key"].eqNullSafe(wanted["wanted"]), "left_semi").mapInArrow(_full_sets(words), "print binary, shingles array<long>")
             .join(classes, "print").groupBy("row", "n").agg(F.first("shingles").alias("shingles")).checkpoint())
 
     # 2. Regions: sets that share one of their rarest shingles.
@@ -179,7 +181,7 @@ def near_duplicate_groups(texts: DataFrame, *, key: str = "doc_id", text: str =
     # Unshared shingles come first in the order and use up places of the prefix.
     prefix = F.col("n") - _least_overlap(F.col("n"), similarity) + 1 - (F.col("n") - F.col("n_shared"))
     meeting = (members.join(shared, "shingle").withColumn("n_shared", n_shared).withColumn("place", F.row_number().over(rarest))
-               .where(F.col("place") <= prefix))
+               .where(F.col("place") <= prefix).select("row", "shingle").checkpoint())
     firsts = meeting.groupBy("shingle").agg(F.min("row").alias("b"))
     regions = connected_components(meeting.join(firsts, "shingle").select(F.col("row").alias("a"), "b"))
     placed = sets.join(regions.withColumnRenamed("node", "row").withColumnRenamed("component", "region"), "row")
@@ -212,7 +214,7 @@ def near_duplicate_groups(texts: DataFrame, *, key: str = "doc_id", text: str =
              .groupBy("region", "one", "two").applyInArrow(_link(similarity), "a long, b long"))
     linked = connected_components(links)
 
-    to_class = left.select("row", "print").join(classes.select("print", F.col("row").alias("node")), "print")
+    to_class = rows.select("row", "print").join(classes.select("print", F.col("row").alias("node")), "print")
     groups = (to_class.join(linked, "node", "left").select("row", F.coalesce("component", "node").alias("component")))
     keyed = rows.select("row", "key", "n").join(groups, "row", "left").withColumn("component", F.coalesce("component", "row"))
     least = keyed.groupBy("component").agg(F.min("key").alias("component_id"))
@@ -227,8 +229,11 @@ def keep_one_of_each(texts: DataFrame, *, key: str = "doc_id", text: str = "text
     hashed = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
     keyed = texts.withColumn("_key", F.struct(F.col(key).isNull().alias("missing"), F.coalesce(F.col(key).cast("long"), F.lit(0)).alias("key"), hashed.alias("hash")))
     groups = near_duplicate_groups(keyed, key="_key", text=text, similarity=similarity)
-    kept = groups.where(F.col("_key") == F.col("component_id")).select("_key").distinct()
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    states = groups.groupBy("_key").agg(F.count("*").alias("rows"), F.max(F.col("_key") == F.col("component_id")).alias("kept"))
+    doubtful = states.where("rows > 1 or not kept").select("_key", "kept").checkpoint()
+    maybe, sure = tables.split_by_keys(keyed, "_key", doubtful)
+    judged = maybe.join(doubtful, "_key", "left").where(F.coalesce("kept", F.lit(True))).drop("kept")
+    return sure.unionByName(judged.dropDuplicates(["_key"])).drop("_key")
 
 
 def document_components(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -24,3 +24,19 @@ def bounded_sample(rows: DataFrame, key: str, label: str, per_label: int) -> Dat
     order = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
     return (rows.select(key, label).where(F.col(key).isNotNull() & F.col(label).isNotNull())
             .withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_label).drop("_rank"))
+
+
+#: Hash buckets of keys that may be broadcast: the size bound of ``split_by_keys``.
+KEY_BUCKETS = 1 << 19
+
+
+def split_by_keys(rows: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` that may hold one of ``keys`` (a column of the same name), and rows that surely hold none.
+
+    Only bucket numbers of the keys are broadcast, at most ``KEY_BUCKETS``.  A join of the first
+    part with ``keys`` then spares the others the shuffle; the more keys, the fewer it spares.
+    """
+    bucket = F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).cast("int").alias("_bucket")
+    buckets = F.broadcast(keys.select(bucket).distinct())
+    numbered = rows.select("*", bucket)
+    return (numbered.join(buckets, "_bucket", "left_semi").drop("_bucket"), numbered.join(buckets, "_bucket", "left_anti").drop("_bucket"))
