@@ -4,8 +4,8 @@ Texts are points of the Jaccard metric space of their shingle sets.  The join go
 
 1. A set that has too many shingles of its own cannot be close to any other.  Shingles below a fixed
    hash bound are counted over all texts; most texts are ruled out by them alone.
-2. What is left falls into regions: sets that share one of their rarest shingles.  Every close
-   pair shares one, so it lies inside a region.
+2. What is left falls into regions: sets that share one of their first shingles in an order that puts
+   frequent ones last.  Every close pair shares one, so it lies inside a region.
 3. In each region pivots create Voronoi cells: a set belongs to its nearest pivot and, within the
    cell, to a band of distances from it.  By the triangle inequality two close sets have almost equal distances
    to every pivot, so a band meets only the bands inside that window, and boundary sets are copied there.
@@ -23,10 +23,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, LongType
 
 from shelfwise.llm import tables
 from shelfwise.llm.components import connected_components
@@ -36,7 +36,9 @@ from shelfwise.session import work_root
 #: Least similarity in percent.
 SIMILARITY = 80
 #: Shingles whose hash lies below this share of all hashes are counted over all texts.
-COUNTED = 1 / 3
+COUNTED = 0.28
+#: The most frequent shingles, which come last in the order by which regions are formed.
+LAST_SHINGLES = 1 << 18
 PIVOTS = 4
 #: Distance bands of a cell, each as wide as the window of the triangle inequality.
 BLOCK_SETS = 96
@@ -90,6 +92,24 @@ def _least_overlap(n: Column, similarity: int) -> Column:
     return F.floor((n * similarity + 99) / 100)
 
 
+def _prefixes(frequent: Broadcast, similarity: int):
+    """The first shingles of a set, as many as make sure that close sets share one of them."""
+
+    @F.arrow_udf(ArrayType(LongType()))
+    def prefix(shingles: pa.Array) -> pa.Array:
+        place = np.argsort(frequent.value, kind="stable")
+        known, out = frequent.value[place], []
+        for entry in shingles:
+            own = entry.values.to_numpy(zero_copy_only=False)
+            at = np.minimum(np.searchsorted(known, own), max(0, len(known) - 1))
+            late = known[at] == own if len(known) else np.zeros(len(own), bool)
+            last = own[late][np.argsort(-place[at[late]])] if late.any() else own[:0]
+            out.append(np.concatenate([own[~late], last])[: len(own) - (len(own) * similarity + 99) // 100 + 1].view(np.uint64))
+        return _lists(out)
+
+    return prefix
+
+
 def _sets_of(column: pa.ChunkedArray) -> list[np.ndarray]:
     return [x.values.to_numpy(zero_copy_only=False) for x in column]
 
@@ -162,7 +182,8 @@ def near_duplicate_groups(texts: DataFrame, *, key: str = "doc_id", text: str =
     rows = source.mapInArrow(_signatures(words), f"row long, key {kind}, n long, print binary, counted array<long>").checkpoint()
 
     # 1. Sets with more shingles of their own than a close pair allows are out.
-    own = (rows.select("row", F.explode("counted").alias("shingle")).groupBy("shingle")
+    # Cut-off hashes can only make a shingle look shared, which keeps a set in.
+    own = (rows.select("row", F.explode("counted").alias("hash")).groupBy(F.shiftrightunsigned("hash", 16).alias("shingle"))
            .agg(F.min("row").alias("row"), F.max("row").alias("last")).where("row = last").groupBy("row").agg(F.count("*").alias("own")))
     left = (rows.where("n > 0").select("row", "n", "print").join(own, "row", "left")
             .where(F.coalesce("own", F.lit(0)) <= F.col("n") - _least_overlap(F.col("n"), similarity)))
@@ -171,17 +192,13 @@ def near_duplicate_groups(texts: DataFrame, *, key: str = "doc_id", text: str =
     maybe, _ = tables.split_by_keys(source, "key", wanted)
     wanted = wanted.withColumnRenamed("key", "wanted")
     sets = (maybe.join(wanted, maybe["key"].eqNullSafe(wanted["wanted"]), "left_semi").mapInArrow(_full_sets(words), "print binary, shingles array<long>")
-            .join(classes, "print").groupBy("row", "n").agg(F.first("shingles").alias("shingles")).checkpoint())
-
-    # 2. Regions: sets that share one of their rarest shingles.
-    members = sets.select("row", "n", F.explode("shingles").alias("shingle"))
-    shared = members.groupBy("shingle").agg(F.count("*").alias("sets"), F.min("row").alias("first")).where("sets > 1")
-    rarest = Window.partitionBy("row").orderBy("sets", "shingle")
-    n_shared = F.count("*").over(Window.partitionBy("row"))
-    # Unshared shingles come first in the order and use up places of the prefix.
-    prefix = F.col("n") - _least_overlap(F.col("n"), similarity) + 1 - (F.col("n") - F.col("n_shared"))
-    meeting = (members.join(shared, "shingle").withColumn("n_shared", n_shared).withColumn("place", F.row_number().over(rarest))
-               .where(F.col("place") <= prefix).select("row", "shingle").checkpoint())
+            .dropDuplicates(["print"]).join(classes, "print").select("row", "n", "shingles").checkpoint())
+
+    # 2. Regions: sets that share one of their first shingles, where frequent ones come last.
+    frequent = (sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().where("count > 3")
+                .orderBy(F.desc("count"), "shingle").limit(LAST_SHINGLES).select("shingle").toArrow()["shingle"].to_numpy())
+    prefix = _prefixes(texts.sparkSession.sparkContext.broadcast(frequent), similarity)
+    meeting = sets.select("row", F.explode(prefix("shingles")).alias("shingle")).checkpoint()
     firsts = meeting.groupBy("shingle").agg(F.min("row").alias("b"))
     regions = connected_components(meeting.join(firsts, "shingle").select(F.col("row").alias("a"), "b"))
     placed = sets.join(regions.withColumnRenamed("node", "row").withColumnRenamed("component", "region"), "row")
