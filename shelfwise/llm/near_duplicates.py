@@ -4,9 +4,9 @@ Texts are points of the Jaccard metric space of their shingle sets.  The join go
 
 1. A set that has too many shingles of its own cannot be close to any other.  Shingles below a fixed
    hash bound are counted over all texts; most texts are ruled out by them alone.
-2. What is left falls into regions: sets that share one of their first shingles in an order that puts
-   frequent ones last.  Every close pair shares one, so it lies inside a region.
-3. In each region pivots create Voronoi cells: a set belongs to its nearest pivot and, within the
+2. What is left falls into regions: sets that share one of their rarest shingles.  Every close pair
+   shares one, so it lies inside a region.
+3. In a large region pivots create Voronoi cells: a set belongs to its nearest pivot and, within the
    cell, to a band of distances from it.  By the triangle inequality two close sets have almost equal distances
    to every pivot, so a band meets only the bands inside that window, and boundary sets are copied there.
    Cells that are still large are split again into blocks, which join pair by pair.
@@ -23,10 +23,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType
+from pyspark.sql.types import ArrayType, DoubleType
 
 from shelfwise.llm import tables
 from shelfwise.llm.components import connected_components
@@ -37,10 +37,8 @@ from shelfwise.session import work_root
 SIMILARITY = 80
 #: Shingles whose hash lies below this share of all hashes are counted over all texts.
 COUNTED = 0.28
-#: The most frequent shingles, which come last in the order by which regions are formed.
-LAST_SHINGLES = 1 << 18
 PIVOTS = 4
-#: Distance bands of a cell, each as wide as the window of the triangle inequality.
+#: Sets in a block; a region of no more is one block.
 BLOCK_SETS = 96
 #: Texts hashed at once.
 BATCH = 256
@@ -92,24 +90,6 @@ def _least_overlap(n: Column, similarity: int) -> Column:
     return F.floor((n * similarity + 99) / 100)
 
 
-def _prefixes(frequent: Broadcast, similarity: int):
-    """The first shingles of a set, as many as make sure that close sets share one of them."""
-
-    @F.arrow_udf(ArrayType(LongType()))
-    def prefix(shingles: pa.Array) -> pa.Array:
-        place = np.argsort(frequent.value, kind="stable")
-        known, out = frequent.value[place], []
-        for entry in shingles:
-            own = entry.values.to_numpy(zero_copy_only=False)
-            at = np.minimum(np.searchsorted(known, own), max(0, len(known) - 1))
-            late = known[at] == own if len(known) else np.zeros(len(own), bool)
-            last = own[late][np.argsort(-place[at[late]])] if late.any() else own[:0]
-            out.append(np.concatenate([own[~late], last])[: len(own) - (len(own) * similarity + 99) // 100 + 1].view(np.uint64))
-        return _lists(out)
-
-    return prefix
-
-
 def _sets_of(column: pa.ChunkedArray) -> list[np.ndarray]:
     return [x.values.to_numpy(zero_copy_only=False) for x in column]
 
@@ -194,16 +174,22 @@ def near_duplicate_groups(texts: DataFrame, *, key: str = "doc_id", text: str =
     sets = (maybe.join(wanted, maybe["key"].eqNullSafe(wanted["wanted"]), "left_semi").mapInArrow(_full_sets(words), "print binary, shingles array<long>")
             .dropDuplicates(["print"]).join(classes, "print").select("row", "n", "shingles").checkpoint())
 
-    # 2. Regions: sets that share one of their first shingles, where frequent ones come last.
-    frequent = (sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().where("count > 3")
-                .orderBy(F.desc("count"), "shingle").limit(LAST_SHINGLES).select("shingle").toArrow()["shingle"].to_numpy())
-    prefix = _prefixes(texts.sparkSession.sparkContext.broadcast(frequent), similarity)
-    meeting = sets.select("row", F.explode(prefix("shingles")).alias("shingle")).checkpoint()
+    # 2. Regions: sets that share one of their rarest shingles.  Unshared ones come first and use up places.
+    members = sets.select("row", F.explode("shingles").alias("shingle"))
+    shared = members.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
+    own_shared = members.join(shared, "shingle").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("sets", "shingle"))).alias("shared"))
+    places = F.col("n") - _least_overlap(F.col("n"), similarity) + 1 - (F.col("n") - F.size("shared"))
+    meeting = (own_shared.join(sets.select("row", "n"), "row").where(places > 0)
+               .select("row", F.explode(F.slice("shared", F.lit(1), places.cast("int"))["shingle"]).alias("shingle")).checkpoint())
     firsts = meeting.groupBy("shingle").agg(F.min("row").alias("b"))
-    regions = connected_components(meeting.join(firsts, "shingle").select(F.col("row").alias("a"), "b"))
-    placed = sets.join(regions.withColumnRenamed("node", "row").withColumnRenamed("component", "region"), "row")
-
-    # 3. Voronoi cells around pivots, cut into bands of distances and blocks of bounded size.
+    regions = connected_components(meeting.join(firsts, "shingle").select(F.col("row").alias("a"), "b")).withColumnRenamed("component", "region")
+    sizes = regions.groupBy("region").agg(F.count("*").alias("size"))
+    placed = regions.withColumnRenamed("node", "row").join(sizes, "region").checkpoint()
+    small = sets.join(placed.where(F.col("size") <= BLOCK_SETS), "row").select("region", "row", "shingles")
+    links = small.groupBy("region").applyInArrow(_link(similarity), "a long, b long")
+    placed = sets.join(placed.where(F.col("size") > BLOCK_SETS), "row").select("region", "row", "shingles")
+
+    # 3. In large regions, Voronoi cells around pivots, cut into bands of distances and blocks of bounded size.
     chosen = placed.groupBy("region").agg(*(F.min(F.struct(F.xxhash64("row", F.lit(i)).alias("h"), "row")).alias(f"p{i}") for i in range(PIVOTS)))
     chosen = chosen.select("region", F.explode(F.array_distinct(F.array(*(F.col(f"p{i}.row") for i in range(PIVOTS))))).alias("row"))
     pivots = chosen.join(sets.select("row", "shingles"), "row").groupBy("region").agg(
@@ -227,9 +213,9 @@ def near_duplicate_groups(texts: DataFrame, *, key: str = "doc_id", text: str =
     sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("one", "two"))))
 
     # 4. Exact links, and what they connect.
-    links = (blocks.select("region", "block", "row", "shingles").join(sides, ["region", "block"])
-             .groupBy("region", "one", "two").applyInArrow(_link(similarity), "a long, b long"))
-    linked = connected_components(links)
+    blockwise = (blocks.select("region", "block", "row", "shingles").join(sides, ["region", "block"])
+                 .groupBy("region", "one", "two").applyInArrow(_link(similarity), "a long, b long"))
+    linked = connected_components(links.union(blockwise))
 
     to_class = rows.select("row", "print").join(classes.select("print", F.col("row").alias("node")), "print")
     groups = (to_class.join(linked, "node", "left").select("row", F.coalesce("component", "node").alias("component")))
