@@ -26,6 +26,8 @@ from shelfwise.llm import tables
 SAMPLE_PAGES = 24
 #: Pages that must share a token before it can belong to a template.
 LEAST_PAGES = 4
+#: Groups to which the pages of each host are dealt.
+HOST_GROUPS = 32
 
 #: Elements whose content is no text of the page.
 RAW = frozenset("script style noscript template textarea svg math iframe object title".split())
@@ -186,8 +188,11 @@ def extract_main_text(pages: DataFrame, *, url: str = "url", page: str = "html",
     def extracted(html_: pa.Array, template: pa.Array) -> pa.Array:
         return pa.array([main_text(h or "", frozenset(t or ())) for h, t in zip(html_.to_pylist(), template.to_pylist(), strict=True)], pa.string())
 
-    joined = hosted.join(templates.withColumnRenamed("host", "_host").withColumnRenamed("template", "_template"), "_host", "left")
-    return joined.withColumn("text", extracted(F.col(page), F.col("_template"))).drop("_host", "_template")
+    # One host may have a third of all pages: its pages are dealt to several groups, each with a copy of the template.
+    copies = templates.select(F.col("host").alias("_host"), F.col("template").alias("_template"), F.explode(F.sequence(F.lit(0), F.lit(HOST_GROUPS - 1))).alias("_group"))
+    dealt = hosted.withColumn("_group", F.pmod(F.xxhash64(key), F.lit(HOST_GROUPS)).cast("int"))
+    joined = dealt.join(copies, ["_host", "_group"], "left")
+    return joined.withColumn("text", extracted(F.col(page), F.col("_template"))).drop("_host", "_group", "_template")
 
 
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
