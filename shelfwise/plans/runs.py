@@ -8,6 +8,7 @@ running again after a stop gives the same data.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -202,17 +203,17 @@ CATALOG = {
 }
 
 
-def publish_catalog(spark: SparkSession, source_dir: str, location: str | None = None,
-                    replace: bool = True) -> DataFrame:
+def publish_catalog(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """Register the conformed tables in three namespaces and the derived views for SQL.
 
-    Tables go to ``retail``, ``census`` and ``weather`` (created at ``location`` if
-    missing); the six derived views are registered as session views over them
+    Tables go to ``retail``, ``census`` and ``weather``, created if missing.  Their files lie below
+    ``location`` (the warehouse folder by default), each publication in a folder of its own, and only
+    the tables named here are replaced.  The six derived views are registered as session views over them
     (avg_shelf_life, remaining_stock, stock_waste, duration_to_expiry, kpi,
     offers_sold).  Returns one row per registered object.
     """
     from shelfwise.plans.retail import Retail
-    location = location or new_run_dir(spark, "catalog")
+    location = f"{(location or spark.conf.get('spark.sql.warehouse.dir')).rstrip('/')}/published-{uuid.uuid4().hex[:12]}"
     r = Retail(spark, source_dir)
     raw = r.raw
     tables = {
@@ -225,11 +226,9 @@ def publish_catalog(spark: SparkSession, source_dir: str, location: str | None =
     }
     listing = []
     for ns, members in tables.items():
-        if replace:
-            spark.sql(f"DROP DATABASE IF EXISTS {ns} CASCADE")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns} LOCATION '{location}/{ns}.db'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
         for name, df in members.items():
-            df.write.mode("overwrite").saveAsTable(f"{ns}.{name}")
+            df.write.mode("overwrite").option("path", f"{location}/{ns}/{name}").saveAsTable(f"{ns}.{name}")
             listing.append((ns, name, "table"))
     t = {n: spark.table(f"retail.{n}") for n in CATALOG["retail"]}
     views = {

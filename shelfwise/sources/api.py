@@ -64,6 +64,13 @@ class _Page(InputPartition):
         self.records = records
 
 
+def _checked(answer: Any) -> Any:
+    """The answer, unless the service reports an error: then the read fails."""
+    if isinstance(answer, dict) and answer.get("error"):
+        raise RuntimeError(f"the service answered with an error: {answer['error']}")
+    return answer
+
+
 class _PagedReader(DataSourceReader):
     def __init__(self, fetch, options: dict, schema: T.StructType):
         self.fetch, self.options, self.schema = fetch, options, schema
@@ -72,7 +79,7 @@ class _PagedReader(DataSourceReader):
         self.limit = int(options.get("limit", "1000"))
 
     def partitions(self) -> Sequence[InputPartition]:
-        first = self.fetch(self.model, self.filters, 0, self.limit)
+        first = _checked(self.fetch(self.model, self.filters, 0, self.limit))
         if isinstance(first, list):
             return [_Page(0, first)]
         pages = int((first.get("pagination") or {}).get("page_count", 1) or 1)
@@ -81,7 +88,7 @@ class _PagedReader(DataSourceReader):
     def read(self, partition: _Page) -> Iterator[tuple]:
         records = partition.records
         if records is None:
-            answer = self.fetch(self.model, self.filters, partition.page, self.limit)
+            answer = _checked(self.fetch(self.model, self.filters, partition.page, self.limit))
             records = answer if isinstance(answer, list) else (answer.get("data") or [])
         for r in records:
             yield _to_row(r, self.schema)

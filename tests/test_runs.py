@@ -28,7 +28,11 @@ def test_landing_run_lands_one_day_and_reruns_cleanly(spark):
 
 
 def test_published_tables_and_views_answer_sql(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS retail")
+    spark.range(3).write.mode("overwrite").saveAsTable("retail.someone_elses")
+    runs.publish_catalog(spark, _source(), tempfile.mkdtemp(prefix="catalog-"))
     listing = runs.publish_catalog(spark, _source(), tempfile.mkdtemp(prefix="catalog-"))
+    assert spark.table("retail.someone_elses").count() == 3
     names = {(r.namespace, r.name) for r in listing.collect()}
     assert ("retail", "sales") in names and ("census", "population_details") in names
     assert ("weather", "forecast") in names and ("session", "kpi") in names
