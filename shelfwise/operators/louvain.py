@@ -14,9 +14,9 @@ One level:
 4. vertices move to their best community on a strict gain, ties to the smallest
    community id.  Moving everyone at once can swap pairs forever, so a round is
    accepted only if modularity rises; otherwise a hash of (vertex, level, round,
-   attempt) lets a half and then a quarter of the movers try again, and at last movers
-   of which no two touch the same community: their gains add up, so modularity must rise;
-5. when no vertex has a better community, communities collapse into vertices (internal weight kept
+   attempt) lets a half, a quarter, ... of the movers try again, and at last movers of which
+   no two touch the same community: their gains add up, so modularity must rise;
+5. when no round helps, communities collapse into vertices (internal weight kept
    as a self-loop) and the next level starts.
 
 Modularity is tracked exactly as the integer ``4m²·Q = 2m·Σ in_c − Σ tot_c²``.
@@ -40,7 +40,10 @@ from shelfwise.session import work_root
 log = logging.getLogger(__name__)
 
 DEC = "decimal(38,0)"
-MOVER_FRACTIONS = (0, 1, 2)  # try all movers, then 1/2 and 1/4 of them, then a set that cannot fail
+MOVER_FRACTIONS = (0, 1, 2, 3, 4)  # try all movers, then 1/2, 1/4, 1/8, 1/16 of them
+# Per-vertex tables (assignment, degrees) are broadcast when the graph has at most
+# this many vertices (a few tens of bytes per row); larger graphs use shuffled joins.
+BROADCAST_VERTICES = 2_000_000
 
 
 def _separate(moves: DataFrame, comm: DataFrame, *seed: int) -> DataFrame:
@@ -52,14 +55,19 @@ def _separate(moves: DataFrame, comm: DataFrame, *seed: int) -> DataFrame:
     return ranked.join(ends[0], ["c", "turn"], "left_semi").join(ends[1], ["target", "turn"], "left_semi").select("id", "target")
 
 
-def _neighbour_weights(adj: DataFrame, comm: DataFrame) -> DataFrame:
+def _small(df: DataFrame, broadcast: bool) -> DataFrame:
+    return F.broadcast(df) if broadcast else df
+
+
+def _neighbour_weights(adj: DataFrame, comm: DataFrame, bc: bool = False) -> DataFrame:
     """k_ic: per vertex and neighbouring community, the weight between them (self-loops excluded)."""
     return (adj.where(F.col("src") != F.col("dst"))
-            .join(comm.select(F.col("id").alias("dst"), "c"), "dst")
+            .join(_small(comm.select(F.col("id").alias("dst"), "c"), bc), "dst")
             .groupBy("src", "c").agg(F.sum("w").alias("kic")))
 
 
-def _evaluate(kic: DataFrame, comm: DataFrame, node: DataFrame, two_m: int) -> tuple[int, DataFrame, list]:
+def _evaluate(kic: DataFrame, comm: DataFrame, node: DataFrame, two_m: int,
+              bc: bool = False) -> tuple[int, DataFrame, list]:
     """The exact 4m²·Q of an assignment and its candidate moves, from one k_ic table.
 
     ``in_c`` is the k_ic of each vertex towards its own community plus the vertex's
@@ -74,14 +82,14 @@ def _evaluate(kic: DataFrame, comm: DataFrame, node: DataFrame, two_m: int) -> t
     cur = comm.select(F.col("id").alias("src"), F.col("c").alias("cur")).join(
         node.select(F.col("id").alias("src"), "k", "loop"), "src").persist(StorageLevel.MEMORY_AND_DISK)
     # Σ_c 2m·in_c − Σ_c tot_c² as one aggregate over three small contributions.
-    inside_kic = (kic.join(cur, "src").where(F.col("c") == F.col("cur"))
+    inside_kic = (kic.join(_small(cur, bc), "src").where(F.col("c") == F.col("cur"))
                   .select((F.lit(two_m).cast(DEC) * F.col("kic").cast(DEC)).alias("x")))
     inside_loops = cur.select((F.lit(two_m).cast(DEC) * F.col("loop").cast(DEC)).alias("x"))
     squares = tot.select((-F.col("tot").cast(DEC) * F.col("tot").cast(DEC)).alias("x"))
     q = (inside_kic.unionByName(inside_loops).unionByName(squares)
          .agg(F.sum(F.col("x").cast(DEC)).cast(DEC).alias("x")).first()["x"])
 
-    cand = kic.join(cur, "src").join(tot, "c")
+    cand = kic.join(_small(cur, bc), "src").join(_small(tot, bc), "c")
     minus_self = F.when(F.col("c") == F.col("cur"), F.col("k")).otherwise(F.lit(0))
     score = (F.lit(two_m).cast(DEC) * F.col("kic").cast(DEC)
              - F.col("k").cast(DEC) * (F.col("tot") - minus_self).cast(DEC)).cast(DEC)
@@ -127,6 +135,7 @@ def louvain(vertices: DataFrame, edges: DataFrame, tolerance: float = 1e-4) -> D
     if two_m == 0:
         return ids.select("id", F.lit(0).alias("level"), F.col("id").alias("community"))
 
+    bc = ids.count() <= BROADCAST_VERTICES  # one scalar; decides how per-vertex tables join
     node = _keep(ids.join(adj.groupBy(F.col("src").alias("id")).agg(
         F.sum("w").alias("k"), F.sum(F.when(F.col("src") == F.col("dst"), F.col("w")).otherwise(0)).alias("loop")),
         "id", "left").fillna({"k": 0, "loop": 0}))
@@ -135,8 +144,8 @@ def louvain(vertices: DataFrame, edges: DataFrame, tolerance: float = 1e-4) -> D
     min_gain = tolerance * two_m * two_m  # tolerance in units of Q; 4m²·Q = (2m)²·Q
     for level in count():
         comm = _keep(node.select("id", F.col("id").alias("c")))
-        kic = _neighbour_weights(adj, comm).persist(StorageLevel.MEMORY_AND_DISK)
-        q, moves, held = _evaluate(kic, comm, node, two_m)
+        kic = _neighbour_weights(adj, comm, bc).persist(StorageLevel.MEMORY_AND_DISK)
+        q, moves, held = _evaluate(kic, comm, node, two_m, bc)
         q_start, moved_any = q, False
         for rnd in count():
             moves = moves.persist(StorageLevel.MEMORY_AND_DISK)
@@ -153,8 +162,8 @@ def louvain(vertices: DataFrame, edges: DataFrame, tolerance: float = 1e-4) -> D
                     chosen = moves.where(pick == 0)
                 trial = _keep(comm.join(chosen, "id", "left").select(
                     "id", F.coalesce(F.col("target"), F.col("c")).alias("c")))
-                trial_kic = _neighbour_weights(adj, trial).persist(StorageLevel.MEMORY_AND_DISK)
-                q_new, trial_moves, trial_held = _evaluate(trial_kic, trial, node, two_m)
+                trial_kic = _neighbour_weights(adj, trial, bc).persist(StorageLevel.MEMORY_AND_DISK)
+                q_new, trial_moves, trial_held = _evaluate(trial_kic, trial, node, two_m, bc)
                 log.info("level %d round %d attempt %d: Q %.6f -> %.6f", level, rnd, attempt,
                          q / two_m ** 2, q_new / two_m ** 2)
                 if q_new > q:
@@ -180,7 +189,7 @@ def louvain(vertices: DataFrame, edges: DataFrame, tolerance: float = 1e-4) -> D
                                     F.col("node").alias("community")))
         ns = to_name.select(F.col("id").alias("src"), F.col("name").alias("ns"))
         nd = to_name.select(F.col("id").alias("dst"), F.col("name").alias("nd"))
-        new_adj = _keep(adj.join(ns, "src").join(nd, "dst").groupBy(
+        new_adj = _keep(adj.join(_small(ns, bc), "src").join(_small(nd, bc), "dst").groupBy(
             F.col("ns").alias("src"), F.col("nd").alias("dst")).agg(F.sum("w").alias("w")))
         loops = new_adj.where(F.col("src") == F.col("dst")).select(F.col("src").alias("id"), F.col("w").alias("loop"))
         new_node = _keep(node.join(to_name, "id").groupBy(F.col("name").alias("id")).agg(F.sum("k").alias("k"))
