@@ -190,7 +190,8 @@ def encode_texts(texts: DataFrame, model: bytes, *, text: str = "text", ids: str
         offsets = np.concatenate([[0], np.cumsum([len(x) for x in out])]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*out, np.zeros(0, np.int64)]).astype(np.int32)))
 
-    return texts.withColumn(ids, encoded(F.col(text)))
+    # Otherwise Spark would encode again for every expression that uses the ids.
+    return texts.withColumn(ids, encoded.asNondeterministic()(F.col(text)))
 
 
 def decode_texts(tokens: DataFrame, model: bytes, *, ids: str = "ids", text: str = "text") -> DataFrame:
