@@ -37,6 +37,8 @@ from shelfwise.session import work_root
 SIMILARITY = 80
 #: Shingles whose hash lies below this share of all hashes are counted over all texts.
 COUNTED = 0.28
+#: Bits of a hash that are shuffled where shingles are only counted or matched up.
+HASH_BITS = 48
 PIVOTS = 4
 #: Sets in a block; a region of no more is one block.
 BLOCK_SETS = 96
@@ -85,6 +87,11 @@ def _full_sets(words: int):
     return run
 
 
+def _short(hashed: Column) -> Column:
+    """The leading bits of a hash.  Two shingles that fall together only look more frequent than they are."""
+    return F.shiftrightunsigned(hashed, 64 - HASH_BITS)
+
+
 def _least_overlap(n: Column, similarity: int) -> Column:
     """Shingles that a set of n must share with any set that is close to it."""
     return F.floor((n * similarity + 99) / 100)
@@ -163,8 +170,8 @@ def near_duplicate_groups(texts: DataFrame, *, key: str = "doc_id", text: str =
 
     # 1. Sets with more shingles of their own than a close pair allows are out.
     # Cut-off hashes can only make a shingle look shared, which keeps a set in.
-    own = (rows.select("row", F.explode("counted").alias("hash")).groupBy(F.shiftrightunsigned("hash", 16).alias("shingle"))
-           .agg(F.min("row").alias("row"), F.max("row").alias("last")).where("row = last").groupBy("row").agg(F.count("*").alias("own")))
+    own = (rows.select("row", F.explode("counted").alias("hash")).groupBy(_short("hash").alias("shingle"))
+           .agg(F.min("row").alias("row"), F.count("*").alias("sets")).where("sets = 1").groupBy("row").agg(F.count("*").alias("own")))
     left = (rows.where("n > 0").select("row", "n", "print").join(own, "row", "left")
             .where(F.coalesce("own", F.lit(0)) <= F.col("n") - _least_overlap(F.col("n"), similarity)))
     classes = left.groupBy("print").agg(F.min("row").alias("row"), F.first("n").alias("n")).checkpoint()
@@ -175,12 +182,13 @@ def near_duplicate_groups(texts: DataFrame, *, key: str = "doc_id", text: str =
             .dropDuplicates(["print"]).join(classes, "print").select("row", "n", "shingles").checkpoint())
 
     # 2. Regions: sets that share one of their rarest shingles.  Unshared ones come first and use up places.
-    members = sets.select("row", F.explode("shingles").alias("shingle"))
+    members = sets.select("row", F.explode("shingles").alias("hash")).select("row", _short("hash").alias("shingle"))
     shared = members.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
-    own_shared = members.join(shared, "shingle").groupBy("row").agg(F.array_sort(F.collect_list(F.struct("sets", "shingle"))).alias("shared"))
+    rarity = F.shiftleft(F.least("sets", F.lit(2**15 - 1)), HASH_BITS).bitwiseOR(F.col("shingle"))  # orders by count, then by hash
+    own_shared = members.join(shared, "shingle").groupBy("row").agg(F.sort_array(F.collect_list(rarity)).alias("shared"))
     places = F.col("n") - _least_overlap(F.col("n"), similarity) + 1 - (F.col("n") - F.size("shared"))
     meeting = (own_shared.join(sets.select("row", "n"), "row").where(places > 0)
-               .select("row", F.explode(F.slice("shared", F.lit(1), places.cast("int"))["shingle"]).alias("shingle")).checkpoint())
+               .select("row", F.explode(F.slice("shared", F.lit(1), places.cast("int"))).alias("shingle")).checkpoint())
     firsts = meeting.groupBy("shingle").agg(F.min("row").alias("b"))
     regions = connected_components(meeting.join(firsts, "shingle").select(F.col("row").alias("a"), "b")).withColumnRenamed("component", "region")
     sizes = regions.groupBy("region").agg(F.count("*").alias("size"))
