@@ -15,15 +15,23 @@ def fold(key: str, folds: int) -> Column:
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % folds
 
 
+#: Groups in which a label's rows are ranked before the final ranking.
+SAMPLE_GROUPS = 64
+
+
 def bounded_sample(rows: DataFrame, key: str, label: str, per_label: int) -> DataFrame:
     """At most ``per_label`` (key, label) rows of every label, chosen by the hash of the key.
 
-    The rank limit is applied before the shuffle as well, so a frequent label costs no more
-    than a rare one.
+    Rows are ranked inside groups of a label first, so its final ranking reads no more than
+    ``SAMPLE_GROUPS * per_label`` rows however frequent the label is.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64(key), key)
-    return (rows.select(key, label).where(F.col(key).isNotNull() & F.col(label).isNotNull())
-            .withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= per_label).drop("_rank"))
+    group = F.pmod(F.xxhash64(key, F.lit(1)), F.lit(SAMPLE_GROUPS))
+    order = (F.xxhash64(key), F.col(key))
+    in_group = F.row_number().over(Window.partitionBy(label, "_group").orderBy(*order))
+    in_label = F.row_number().over(Window.partitionBy(label).orderBy(*order))
+    named = rows.select(key, label, group.alias("_group")).where(F.col(key).isNotNull() & F.col(label).isNotNull())
+    leading = named.withColumn("_rank", in_group).where(F.col("_rank") <= per_label)
+    return leading.withColumn("_rank", in_label).where(F.col("_rank") <= per_label).drop("_rank", "_group")
 
 
 #: Hash buckets of keys that may be broadcast: the size bound of ``split_by_keys``.

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from shelfwise.llm import exact_search, nearest, near_duplicates
+from shelfwise.llm import exact_search, nearest, near_duplicates, tables
 from shelfwise.llm.components import connected_components
 
 
@@ -111,3 +111,14 @@ def test_pipeline_stages_keep_columns_and_pack_what_is_left(spark, sf0001):
         assert kept.columns == docs.columns and 0 < kept.count() <= docs.count()
     packed = corpus_pipeline.run(spark, sf0001)
     assert packed.agg(F.sum("length")).first()[0] == packed.select("doc_id", "doc_tokens").distinct().agg(F.sum("doc_tokens")).first()[0]
+
+
+def test_bounded_sample_takes_the_rows_of_least_hash_of_each_label(spark):
+    rows = spark.range(3000).selectExpr("id as doc_id", "if(id % 10 = 0, 'rare', 'frequent') as lang", "xxhash64(id) as hash")
+    rows = rows.unionByName(spark.sql("select 5000L as doc_id, cast(null as string) as lang, 0L as hash"))
+    found = {(r["doc_id"], r["lang"]) for r in tables.bounded_sample(rows, "doc_id", "lang", 400).collect()}
+    expected = set()
+    for lang in ("rare", "frequent"):
+        named = sorted((r["hash"], r["doc_id"]) for r in rows.where(F.col("lang") == lang).collect())
+        expected |= {(doc_id, lang) for _, doc_id in named[:400]}
+    assert found == expected and len(found) == 700
