@@ -43,7 +43,8 @@ FORMATS = {
     "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)",
 }
 _ANY = re.compile("|".join(f"(?P<{name}>{pattern})" for name, pattern in FORMATS.items()))
-_HINT = re.compile(r"\d[\d .()-]{5}|@|\d[^\W_]{3}|[^\W_]{3}\d")
+#: Every match of a format holds a match of this; keys and hexadecimal tokens need not have a digit.
+_HINT = re.compile(r"\d[\d .()-]{5}|@|\d[^\W_]{3}|[^\W_]{3}\d|AKIA[A-Z]|(?:gh[pousr]|sk|pk|xox[abp])[_-]\w{16}|[a-f]{32}|[A-F]{32}")
 
 
 def permute(value: int, size: int, key: bytes, tweak: str, *, undo: bool = False) -> int:

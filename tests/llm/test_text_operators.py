@@ -79,6 +79,15 @@ def test_pseudonyms_keep_formats_and_can_be_undone(spark, odd):
     assert [(r["doc_id"], r["text"]) for r in kept.collect()] == ODD
 
 
+@pytest.mark.parametrize("secret", [
+    # Made-up keys without a digit.
+    "sk_" + "abcdefgh" * 2, "ghp_" + "QwErTyUi" * 3, "xoxb-" + "ab_cd_ef" * 2, "AKIA" + "ABCDEFGH" * 2, "abcdefab" * 4, "FEDCBAFE" * 4])
+def test_secrets_without_a_digit_are_replaced_in_any_text(secret):
+    new, spans = pseudonyms.pseudonymize(f"the key is {secret} for now", KEY)
+    assert [k for _, _, k in spans] == ["secret"] and secret not in new
+    assert pseudonyms.pseudonymize(new, KEY, undo=True)[0] == f"the key is {secret} for now"
+
+
 def test_toxicity_sees_through_disguise_and_respects_exceptions():
     lexicon = toxicity.Lexicon({"clown": 5.0}, ("clown fish",))
     assert toxicity.score("you cl0wn", lexicon) > 0.5 and toxicity.score("you с1own".replace("1", "l"), lexicon) > 0.5
