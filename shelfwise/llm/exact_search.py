@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import tables
-from shelfwise.llm.vectors import best, match_in_blocks, matrix, products, ranked, sample_of, usable
+from shelfwise.llm.vectors import best, match_in_blocks, matrix, merged, products, ranked, sample_of, usable
 
 PIVOTS = 48
 #: Vectors evaluated between two looks at the bound.
@@ -59,8 +59,8 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int, *, key: str = "vec
     and vectors that are null or hold null or non-finite components take no part; shorter vectors count as padded with
     zeros.  A row never finds its own id, and a repeated id is found once.
     """
-    rows = vectors.where(F.col(key).isNotNull() & usable(vector, zero=True)).select(
-        F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), is_query.alias("query"))
+    rows = merged(vectors.where(F.col(key).isNotNull() & usable(vector, zero=True)).select(
+        F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), is_query.alias("query")))
     sample_ids, sample = sample_of(rows)
     shared = rows.sparkSession.sparkContext.broadcast((sample_ids, sample))
 
@@ -71,9 +71,10 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int, *, key: str = "vec
             table = _distances(own, others[:PIVOTS])
             least = np.full(len(own), -np.inf)
             for i in np.flatnonzero(batch.column("query").to_numpy(zero_copy_only=False)):
-                scores = products(own[i: i + 1], others)[0][ids != own_ids[i]]
-                if len(scores) >= k:  # the result is at least as good as the best of the sample
-                    least[i] = np.partition(scores, len(scores) - k)[len(scores) - k]
+                rest = ids != own_ids[i]
+                scores = products(own[i: i + 1], others)[0][rest]
+                if len(at := best(scores, ids[rest], k)) == k:  # the result is at least as good as the best of the sample
+                    least[i] = scores[at[-1]]
             offsets = pa.array(np.arange(len(own) + 1, dtype=np.int32) * table.shape[1])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(offsets, pa.array(table.ravel())), pa.array(least)],
                                              names=["id", "vector", "query", "table", "least"])

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import tables
-from shelfwise.llm.vectors import MATCHES, best, match_in_blocks, matrix, products, ranked, sample_of, usable
+from shelfwise.llm.vectors import MATCHES, best, match_in_blocks, matrix, merged, products, ranked, sample_of, usable
 
 
 @dataclass(frozen=True)
@@ -82,8 +82,8 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int, hashing: Hashing =
     padded with zeros.  A row never finds its own id, and a repeated id is found once.  With no more rows
     than the first sample holds, the result is exact.
     """
-    rows = vectors.where(F.col(key).isNotNull() & usable(vector, zero=False)).select(
-        F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), is_query.alias("query"))
+    rows = merged(vectors.where(F.col(key).isNotNull() & usable(vector, zero=False)).select(
+        F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), is_query.alias("query")))
     size = rows.agg(F.max(F.size("vector")).alias("n"), F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)).alias("square")).first()
     hashed = _Tables(hashing, size["n"] or 1, float(np.sqrt(size["square"] or 1)))
     sample_ids, sample = sample_of(rows)

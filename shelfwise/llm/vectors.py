@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.llm.tables import split_by_keys
+
 BLOCK = 512
 #: Vectors that every query is compared with first, chosen by the hash of their id.
 SAMPLE = 1024
@@ -27,6 +29,16 @@ def usable(vector: str, *, zero: bool) -> Column:
     return F.coalesce(fine if zero else fine & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def merged(rows: DataFrame) -> DataFrame:
+    """Rows (``id``, ``vector``, ``query``) with equal ids and vectors as one, a query if any of them is.
+
+    Only rows that may share their id with others are shuffled.
+    """
+    repeated = rows.groupBy("id").count().where("count > 1").select("id")
+    some, single = split_by_keys(rows, "id", repeated)
+    return single.unionByName(some.groupBy("id", "vector").agg(F.max("query").alias("query")))
+
+
 def matrix(lists: pa.Array, width: int = 0) -> np.ndarray:
     """Lists of numbers as rows of a matrix, shorter ones padded with zeros."""
     lengths = np.diff(lists.offsets.to_numpy())
@@ -43,13 +55,19 @@ def sample_of(vectors: DataFrame, size: int = SAMPLE) -> tuple[np.ndarray, np.nd
 
 
 def best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Places of the k highest scores, ties to the smaller id."""
-    if len(scores) > k:
-        least = np.partition(scores, len(scores) - k)[len(scores) - k]
-        at = np.flatnonzero(scores >= least)
-    else:
-        at = np.arange(len(scores))
-    return at[np.lexsort((ids[at], -scores[at]))][:k]
+    """Places of the highest scores of k different ids, ties to the smaller id."""
+    take = k
+    while True:
+        if len(scores) > take:
+            least = np.partition(scores, len(scores) - take)[len(scores) - take]
+            at = np.flatnonzero(scores >= least)
+        else:
+            at = np.arange(len(scores))
+        at = at[np.lexsort((ids[at], -scores[at]))]
+        first = np.sort(np.unique(ids[at], return_index=True)[1])
+        if len(first) >= k or len(at) == len(scores):
+            return at[first[:k]]
+        take *= 4  # repeated ids took some of the places
 
 
 def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -104,6 +104,15 @@ def test_few_vectors_are_all_found(vectors):
         assert {r["vec_id"] for r in found.collect()} == {1, 2, 3, 4}
 
 
+@pytest.mark.parametrize("search", [nearest.nearest_neighbours, exact_search.exact_top_k])
+def test_repeated_ids_take_one_place_each(spark, search):
+    rows = [(i, [1.0, float(i)]) for i in range(12) for _ in range(10)]
+    rows += [(11, [1.0, 11.0 + j / 100]) for j in range(30)]  # one id with many vectors
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = search(frame, F.col("vec_id") == 1, 10).orderBy("rank").collect()
+    assert [r["vec_id"] for r in found] == [11, 10, 9, 8, 7, 6, 5, 4, 3, 2]
+
+
 def test_pipeline_stages_keep_columns_and_pack_what_is_left(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
