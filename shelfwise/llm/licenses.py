@@ -1,10 +1,10 @@
-"""License notices in texts: fixed phrases, and blocks that hold most of a notice's words.
+"""License notices in texts: fixed phrases, and stretches that hold most of a notice's words.
 
 The second part is a set-similarity join of text blocks with notice templates.  Template words
 are ordered by how many documents hold them, rarest first.  A block that contains enough of a
-template must hold one of the template's first words in that order (prefix filter), early enough
-that the words after it suffice (positional filter), and must have enough template words at all
-(length filter).  Only documents with such a word are cut into blocks and compared.
+template must hold one of the template's first words in that order (prefix filter) and must have
+enough template words at all (length filter).  Only documents with such a word are cut into blocks,
+and in blocks with enough words every stretch that starts at a template word is compared.
 
 Everything is built-in column functions.
 """
@@ -40,10 +40,23 @@ TEMPLATES = {
     "cc-by-sa": "this work is licensed under a creative commons attribution sharealike international license",
     "unlicense": "this is free and unencumbered software released into the public domain",
 }
-#: Share of a template's distinct words that a block must hold.
+#: Short notices.  With six words at most all of them are needed, so one license's name never stands for another's.
+NOTICES = {
+    "under the mit license": "mit",
+    "under the apache license version 2": "apache-2",
+    "under the bsd license": "bsd",
+    "under the gnu general public license": "gpl",
+    "of the gnu general public license": "gpl",
+    "mozilla public license version 2": "mpl-2",
+    "under the isc license": "isc",
+    "licensed under cc by nc": "cc-by-nc",
+    "licensed under cc by sa": "cc-by-sa",
+    "released under the unlicense": "unlicense",
+}
+#: Share of a template's distinct words that must stand together.
 CONTAINMENT = 0.85
-#: Words in a block.  Blocks overlap by half, so any notice of up to half a block lies whole in one.
-BLOCK_WORDS = 64
+#: Words over which a characteristic sentence may be spread.  A short notice stands in as many words as it has.
+SPREAD = 64
 
 
 def normalized(text: str) -> Column:
@@ -60,44 +73,51 @@ def phrase_starts(line: Column, words: Column, phrase: str) -> Column:
     return F.when(F.contains(line, F.lit(f" {phrase} ")), starts).otherwise(F.array().cast("array<int>"))
 
 
-def rarest_first(lines: DataFrame, templates: dict[str, str]) -> dict[str, list[str]]:
+def rarest_first(lines: DataFrame, templates: list[str]) -> list[list[str]]:
     """Each template's distinct words, ordered by the number of documents that hold them."""
-    vocabulary = sorted({w for t in templates.values() for w in t.split()})
+    vocabulary = sorted({w for t in templates for w in t.split()})
     held = F.array_intersect(F.split("line", " "), F.array(*map(F.lit, vocabulary)))
     counts = {r["word"]: r["count"] for r in lines.select(F.explode(held).alias("word")).groupBy("word").count().collect()}
-    return {name: sorted(set(t.split()), key=lambda w: (counts.get(w, 0), w)) for name, t in templates.items()}
+    return [sorted(set(t.split()), key=lambda w: (counts.get(w, 0), w)) for t in templates]
 
 
-def template_matches(lines: DataFrame, key: str, templates: dict[str, str], containment: float = CONTAINMENT, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """Per row of ``lines`` with a match: ``labels`` and the best ``containment`` found in a block of it."""
+def template_matches(lines: DataFrame, key: str, templates: list[tuple[str, str, int]], containment: float = CONTAINMENT) -> DataFrame:
+    """Per row of ``lines`` with a match: ``labels`` and the best ``containment`` found.
+
+    A template is its label, its text and the number of words over which it may be spread.
+    """
     session = lines.sparkSession
-    ordered = rarest_first(lines, templates)
-    least = {name: math.ceil(containment * len(words) - 1e-9) for name, words in ordered.items()}
-    # With fewer than `least` words from some place on, a block that starts there cannot match.
-    prefix = [(name, w) for name, words in ordered.items() for w in words[: len(words) - least[name] + 1]]
-    places = session.createDataFrame([(n, w, i, len(words), least[n]) for n, words in ordered.items() for i, w in enumerate(words)],
-                                     "label string, word string, place int, size int, least int")
-    hinted = F.arrays_overlap(F.split("line", " "), F.array(*(F.lit(w) for w in sorted({w for _, w in prefix}))))
+    ordered = rarest_first(lines, [text for _, text, _ in templates])
+    least = [math.ceil(containment * len(words) - 1e-9) for words in ordered]
+    # With fewer than `least` words from some place on, a stretch whose rarest word is there cannot match.
+    prefix = {w for words, n in zip(ordered, least, strict=True) for w in words[: len(words) - n + 1]}
+    places = session.createDataFrame(
+        [(t, label, spread, w, i, len(words), n) for t, ((label, _, spread), words, n) in enumerate(zip(templates, ordered, least, strict=True)) for i, w in enumerate(words)],
+        "template int, label string, spread int, word string, place int, size int, least int")
+    hinted = F.arrays_overlap(F.split("line", " "), F.array(*map(F.lit, sorted(prefix))))
     words = lines.where(hinted).select(key, F.posexplode(F.split(F.trim("line"), " ")).alias("at", "word"))
-    half = block_words // 2
-    block = F.explode(F.array(F.floor(F.col("at") / half), F.floor(F.col("at") / half) - 1)).alias("block")
-    held = (words.join(F.broadcast(places), "word").select(key, "label", "place", "size", "least", block)
-            .groupBy(key, "label", "block", "size", "least").agg(F.collect_set("place").alias("places")))
-    first = F.array_min("places")
-    found = held.where((F.size("places") >= F.col("least")) & (F.col("size") - first >= F.col("least")))
-    return found.groupBy(key).agg(F.array_sort(F.collect_set("label")).alias("labels"), F.max(F.size("places") / F.col("size")).alias("containment"))
+    # Blocks are two spreads long and overlap by one, so every stretch lies whole in a block.
+    number = F.floor(F.col("at") / F.col("spread"))
+    held = (words.join(F.broadcast(places), "word").withColumn("block", F.explode(F.array(number, number - 1)))
+            .groupBy(key, "template", "label", "spread", "block", "size", "least").agg(F.collect_list(F.struct("at", "place")).alias("hits")))
+    from_here = lambda start: F.filter("hits", lambda h: (h["at"] >= start["at"]) & (h["at"] < start["at"] + F.col("spread")))
+    together = F.array_max(F.transform("hits", lambda start: F.size(F.array_distinct(F.transform(from_here(start), lambda h: h["place"])))))
+    enough = F.size(F.array_distinct("hits.place")) >= F.col("least")
+    found = held.withColumn("together", F.when(enough, together)).where(F.col("together") >= F.col("least"))
+    return found.groupBy(key).agg(F.array_sort(F.collect_set("label")).alias("labels"), F.max(F.col("together") / F.col("size")).alias("containment"))
 
 
 def scan_licenses(texts: DataFrame, *, key: str = "doc_id", text: str = "text", phrases: dict[str, str] = PHRASES,
-                  templates: dict[str, str] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
+                  templates: dict[str, str] = TEMPLATES, notices: dict[str, str] = NOTICES, containment: float = CONTAINMENT) -> DataFrame:
     """Per row of ``texts``: its key, ``n_words``, the word numbers ``places`` where phrases stand, their labels as ``base_labels``, all ``labels``, and a ``score``.
 
-    The score is 1 where a phrase stands, else the largest share of a template found in a block, 0 without a
+    The score is 1 where a phrase stands, else the largest share of a template or notice found together, 0 without a
     match.  Null and empty texts have no words and no labels.  Repeated rows get a row each; rows that share a key share
     the labels that templates give; other columns are not read.
     """
     lines = texts.select(F.col(key).alias("_key"), normalized(text).alias("line"))
-    matches = template_matches(lines, "_key", templates, containment)
+    wanted = [(label, t, SPREAD) for label, t in templates.items()] + [(label, t, len(t.split())) for t, label in notices.items()]
+    matches = template_matches(lines, "_key", wanted, containment)
     words = F.when(F.trim("line") == "", F.array().cast("array<string>")).otherwise(F.split(F.trim("line"), " "))
     starts = {p: phrase_starts(F.col("line"), F.col("words"), p) for p in phrases}
     n_words = F.when(F.trim("line") == "", 0).otherwise(F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) - 1)

@@ -143,6 +143,17 @@ def test_licenses_are_found_by_phrase_and_by_template(spark, odd):
     assert len(plain) == len(ODD) and sorted(r["n_words"] for r in plain) == [0, 0, 0, 2, 2, 2, 3, 30_000]
 
 
+def test_short_and_spread_notices_are_found_without_phrases(spark):
+    short = {"gpl": "This work is licensed under the GNU General Public License, version 3.", "cc-by-nc": "Licensed under CC BY-NC 4.0.",
+             "mit": "Released under the MIT License.", "apache-2": "Licensed under the Apache License, Version 2.0."}
+    spread = " a b c d e ".join(licenses.TEMPLATES["unlicense"].split())  # 61 words
+    rows = [(f"{label} {n}", "wort mit " * n + notice + " mit wort") for label, notice in short.items() for n in (0, 7, 31)]
+    rows += [(f"unlicense {n}", "wort " * n + spread) for n in range(0, 64, 9)]
+    texts = spark.createDataFrame(rows, "doc_id string, text string")
+    got = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(texts, phrases={"no such phrase": "none"}).collect()}
+    assert got == {key: [key.split()[0]] for key, _ in rows}
+
+
 def page(body: str) -> str:
     return f"<html><head><title>t</title></head><body>{body}</body></html>"
 
