@@ -30,13 +30,13 @@ def usable(vector: str, *, zero: bool) -> Column:
 
 
 def merged(rows: DataFrame) -> DataFrame:
-    """Rows (``id``, ``vector``, ``query``) with equal ids and vectors as one, a query if any of them is.
+    """Rows that are equal but for ``query`` as one, a query if any of them is.
 
     Only rows that may share their id with others are shuffled.
     """
     repeated = rows.groupBy("id").count().where("count > 1").select("id")
     some, single = split_by_keys(rows, "id", repeated)
-    return single.unionByName(some.groupBy("id", "vector").agg(F.max("query").alias("query")))
+    return single.unionByName(some.groupBy(*(c for c in rows.columns if c != "query")).agg(F.max("query").alias("query")))
 
 
 def matrix(lists: pa.Array, width: int = 0) -> np.ndarray:
@@ -76,6 +76,13 @@ def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a[:, :width] @ b[:, :width].T
 
 
+def whole_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inner products of rows of whole numbers, exact as long as they fit into 64 bits."""
+    if np.abs(a).max(initial=0) * np.abs(b).max(initial=0) * a.shape[1] >= 2**53:
+        a, b = a.astype(np.int64), b.astype(np.int64)
+    return products(a, b).astype(np.int64)
+
+
 def _blocks(rows: DataFrame, name: str) -> DataFrame:
     sizes = rows.groupBy("slot").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
     fields = [c for c in rows.columns if c != "slot"]
