@@ -23,31 +23,23 @@ BATCH = ["load_date", "branch_id"]
 
 @dataclass
 class UpsertResult:
-    table: DataFrame       # key, value columns, branch_id of the winning batch
+    ordered: DataFrame     # key, value columns, branch_id and load_date of the winning batch
     conflicts: DataFrame   # load_date, branch_id, key of every conflicting id in a rejected batch
 
+    @property
+    def table(self) -> DataFrame:
+        return self.ordered.drop("load_date")
 
-def batch_upsert(candidates: DataFrame, key: str, values: list[str],
-                 existing: DataFrame | None = None) -> UpsertResult:
-    """Replay landed batches of ``candidates`` over ``existing`` (optional)."""
+
+def batch_upsert(candidates: DataFrame, key: str, values: list[str]) -> UpsertResult:
+    """Replay landed batches of ``candidates``."""
     row = F.struct(*[F.col(v) for v in values])
     per_key = candidates.groupBy(*BATCH, key).agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
     conflicts = per_key.where(~F.col("lo").eqNullSafe(F.col("hi"))).select(*BATCH, key)
     rejected = conflicts.select(*BATCH).distinct()
     applied = per_key.join(rejected, BATCH, "left_anti")
-    winner = applied.groupBy(key).agg(
-        F.max_by(F.struct("lo", "branch_id"), F.struct(*BATCH)).alias("w")
-    )
-    table = winner.select(key, *[F.col(f"w.lo.{v}").alias(v) for v in values],
-                          F.col("w.branch_id").alias("branch_id"))
-    if existing is not None:
-        table = upsert(existing.select(table.columns), table, [key])
-    return UpsertResult(table, conflicts)
-
-
-def upsert(existing: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``incoming`` replace stored rows with the same key; others stay."""
-    return incoming.unionByName(existing.join(incoming.select(*keys), keys, "left_anti"))
+    winner = applied.groupBy(key).agg(F.max_by(F.struct("lo", *BATCH), F.struct(*BATCH)).alias("w"))
+    return UpsertResult(winner.select(key, *[F.col(f"w.lo.{v}").alias(v) for v in values], "w.branch_id", "w.load_date"), conflicts)
 
 
 PRODUCT_VALUES = ["label", "description", "type"]

@@ -1,22 +1,18 @@
 """Entry points: landing a day, conforming landed batches, rebuilding the reports.
 
 Each run writes its outputs under a root folder and returns a manifest of what
-it wrote, read back from the written data.  Every write replaces only what the
-run produces (dynamic partition overwrite, or a new version of a dimension), so
-running again after a stop gives the same data.
+it wrote, read back from the written data.  Every write adds or replaces only what
+the run produces, so running again after a stop gives the same data.
 """
 
 from __future__ import annotations
 
-import uuid
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfwise.operators import conform, graph, kpi, louvain, pricing, stock
-from shelfwise.operators.upsert import CUSTOMER_VALUES, PRODUCT_VALUES, batch_upsert
+from shelfwise.operators import graph, kpi, louvain, pricing, stock
+from shelfwise.plans.refresh import Store, delivered, load_tables, publish
 from shelfwise.session import new_run_dir
 from shelfwise.sources import landing
 from shelfwise.sources.raw import ERP_MODELS, PUBLIC_MODELS, RAW_SCHEMAS, read_raw
@@ -44,83 +40,31 @@ def landing_run(spark: SparkSession, source_dir: str, day: str | None = None,
     return pick(erp.unionByName(public))
 
 
-RETAIL_ORDER = ["products", "customers", "shipments", "inventory", "product_prices", "transactions", "sales",
-                "offers", "offer_details"]
-
-
-def _append_new(spark: SparkSession, df: DataFrame, path: str) -> int:
-    """Append the rows of ``df`` not already stored at ``path``; returns how many were added.
-
-    Stored rows are matched on every column, nulls equal, so re-running a batch
-    adds nothing while two identical new rows (two equal invoice lines) both stay.
-    """
-    try:
-        stored = spark.read.schema(df.schema).parquet(path)
-        spark.read.parquet(path).limit(0).collect()
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        stored = None
-    new = df
-    if stored is not None:
-        # Match on a row hash first, so only stored rows that could equal a new row
-        # take part in the exact null-safe comparison (the store is scanned, not shuffled).
-        row_hash = F.xxhash64(*[F.col(c) for c in df.columns]).alias("_row")
-        new_h = df.select("*", row_hash)
-        near = stored.select("*", row_hash).join(new_h.select("_row").distinct(), "_row", "left_semi")
-        same = reduce(lambda a, b: a & b, [new_h[c].eqNullSafe(near[c]) for c in df.columns])
-        new = new_h.join(near, (new_h["_row"] == near["_row"]) & same, "left_anti").drop("_row")
-    new = new.persist()
-    added = new.count()
-    new.write.mode("append").parquet(path)
-    new.unpersist()
-    return added
-
-
-def format_landed(spark: SparkSession, landing_root: str, out_root: str, day: str | None = None,
+def format_landed(spark: SparkSession, landing_root: str, store_root: str, day: str | None = None,
                   branch_id: str | None = None) -> DataFrame:
-    """Conform landed batches (one branch and day, or all of them) into the retail tables.
+    """Conform landed batches (one branch and day, or all of them) into the stored retail tables.
 
-    Tables are written parents first.  The two dimensions are upserted into a new
-    stored version (staged completely before it becomes current); facts append
-    only rows not stored yet.  A rerun after a stop therefore adds nothing twice.
-    Returns (table, rows_added) per table, in load order.
+    Tables are written parents first, and only rows not stored yet are added, so a run that stopped can be
+    repeated.  Returns (table, rows_added) per table; for the two dimensions, the rows that changed.
     """
-    def snap(model: str) -> DataFrame:
-        return landing.scan_landing(spark, landing_root, model, RAW_SCHEMAS[ERP_MODELS[model]], day, branch_id)
+    docs = {model: landing.scan_landing(spark, landing_root, model, RAW_SCHEMAS[table], day, branch_id) for model, table in ERP_MODELS.items()}
+    return spark.createDataFrame(list(load_tables(Store(spark, store_root), docs).items()), "table string, rows_added bigint")
 
-    inv, prod, stk, cnt, off = (snap("invoices"), snap("products"), snap("stockmovements"), snap("inventory"),
-                                snap("offers"))
-    manifest = []
-    for name, candidates, key, values in [
-        ("products", conform.product_candidates(prod), "product_id", PRODUCT_VALUES),
-        ("customers", conform.customer_candidates(inv), "customer_id", CUSTOMER_VALUES),
-    ]:
-        store = VersionedStore(spark, f"{out_root}/{name}", candidates.drop("load_date").schema)
-        before = store.current_version()
-        result = batch_upsert(candidates, key, values, store.read())
-        store.write(result.table, (before or 0) + 1)
-        manifest.append((name, result.table.join(candidates.select(key).distinct(), key, "left_semi").count()))
-    facts = {
-        "shipments": conform.shipments(stk),
-        "inventory": conform.inventory(cnt),
-        "product_prices": conform.product_prices(prod),
-        "transactions": conform.transactions(inv),
-        "sales": conform.sales(inv, prod),
-        "offers": conform.offers(off),
-        "offer_details": conform.offer_details(off),
-    }
-    for name in RETAIL_ORDER[2:]:
-        manifest.append((name, _append_new(spark, facts[name], f"{out_root}/{name}")))
-    return spark.createDataFrame(manifest, "table string, rows_added bigint")
 
+def format_batch_run(spark: SparkSession, source_dir: str, day: str | None = None, branch_id: str | None = None,
+                     landing_root: str | None = None, store_root: str | None = None) -> DataFrame:
+    """Land the delivered ERP documents of the chosen batches (default: all), then conform them.
 
-def format_batch_run(spark: SparkSession, source_dir: str, day: str | None = None,
-                     branch_id: str | None = None) -> DataFrame:
-    """Land the delivered ERP documents, then conform the chosen batches (default: all)."""
-    landing_root = new_run_dir(spark, "landing")
-    landing.land_models({m: read_raw(spark, source_dir, t) for m, t in ERP_MODELS.items()}, landing_root)
-    return format_landed(spark, landing_root, new_run_dir(spark, "retail"), day, branch_id)
+    Name the same two folders in every run to keep one landing zone and one set of tables up to date.
+    """
+    landing_root = landing_root or new_run_dir(spark, "landing")
+    docs = {model: read_raw(spark, source_dir, table) for model, table in ERP_MODELS.items()}
+    if day is not None:
+        docs = {model: rows.where(F.col("load_date") == F.lit(day).cast("date")) for model, rows in docs.items()}
+    if branch_id is not None:
+        docs = {model: rows.where(F.col("branch_id") == branch_id) for model, rows in docs.items()}
+    landing.land_models(docs, landing_root)
+    return format_landed(spark, landing_root, store_root or new_run_dir(spark, "retail"), day, branch_id)
 
 
 def refresh_stock_graph(spark: SparkSession, source_dir: str, graph_root: str) -> DataFrame:
@@ -147,18 +91,19 @@ def refresh_stock_graph(spark: SparkSession, source_dir: str, graph_root: str) -
     return spark.createDataFrame(counts, "table string, rows bigint")
 
 
-def exploitation_run(spark: SparkSession, source_dir: str, out_root: str | None = None,
-                     as_of: str = "2024-06-15", window_end: str = "2024-12-31",
-                     kpi_as_of: str = "2024-09-30") -> DataFrame:
-    """Rebuild the graph, communities, views and markdowns in one run.
+def exploitation_run(spark: SparkSession, source_dir: str, out_root: str | None = None, store_root: str | None = None,
+                     as_of: str = "2024-06-15", window_end: str = "2024-12-31", kpi_as_of: str = "2024-09-30") -> DataFrame:
+    """Rebuild the graph, communities, views and markdowns from the stored tables in one run.
 
-    Stock graph tables (shipment vertices, stock edges) are replaced; product
-    vertices are upserted; co-purchase edges are recomputed from all sales.
-    Returns (output, rows) for every table written.
+    ``store_root`` names the tables that ``format_batch_run`` or ``daily_refresh`` keep; without it the delivered
+    documents are conformed into new ones first.  Stock graph tables (shipment vertices, stock edges) are replaced,
+    co-purchase edges are recomputed from all sales.  Returns (output, rows) for every table written.
     """
-    from shelfwise.plans.retail import Retail
     out_root = out_root or new_run_dir(spark, "exploitation")
-    r = Retail(spark, source_dir)
+    if store_root is None:
+        store_root = new_run_dir(spark, "retail")
+        load_tables(Store(spark, store_root), {m: read_raw(spark, source_dir, t) for m, t in ERP_MODELS.items()})
+    r = Store(spark, store_root)
     shipments, counts, products, prices, sales = (r.shipments, r.inventory, r.products, r.product_prices,
                                                   r.sales)
     sellable = stock.sellable_shipments(shipments, counts)
@@ -195,54 +140,13 @@ def exploitation_run(spark: SparkSession, source_dir: str, out_root: str | None
     return spark.createDataFrame(manifest, "output string, rows bigint")
 
 
-CATALOG = {
-    "retail": ["products", "customers", "shipments", "inventory", "product_prices", "transactions", "sales",
-               "offers", "offer_details"],
-    "census": ["population_details"],
-    "weather": ["forecast"],
-}
-
-
-def publish_catalog(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
-    """Register the conformed tables in three namespaces and the derived views for SQL.
+def publish_catalog(spark: SparkSession, source_dir: str, store_root: str | None = None) -> DataFrame:
+    """Conform all delivered documents into stored tables and publish them with the six reports for SQL.
 
-    Tables go to ``retail``, ``census`` and ``weather``, created if missing.  Their files lie below
-    ``location`` (the warehouse folder by default), each publication in a folder of its own, and only
-    the tables named here are replaced.  The six derived views are registered as session views over them
-    (avg_shelf_life, remaining_stock, stock_waste, duration_to_expiry, kpi,
-    offers_sold).  Returns one row per registered object.
+    Tables go to ``retail``, ``census`` and ``weather``, created if missing, the reports to ``retail``; only these names
+    are replaced.  The catalog keeps the definitions, so later sessions can query them if it lasts.
+    Returns (namespace, name, kind) of each.
     """
-    from shelfwise.plans.retail import Retail
-    location = f"{(location or spark.conf.get('spark.sql.warehouse.dir')).rstrip('/')}/published-{uuid.uuid4().hex[:12]}"
-    r = Retail(spark, source_dir)
-    raw = r.raw
-    tables = {
-        "retail": {"products": r.products, "customers": r.customers, "shipments": r.shipments,
-                   "inventory": r.inventory, "product_prices": r.product_prices,
-                   "transactions": r.transactions, "sales": r.sales, "offers": r.offers,
-                   "offer_details": r.offer_details},
-        "census": {"population_details": conform.population(raw.census_series)},
-        "weather": {"forecast": conform.forecast(raw.weather_forecasts)},
-    }
-    listing = []
-    for ns, members in tables.items():
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
-        for name, df in members.items():
-            df.write.mode("overwrite").option("path", f"{location}/{ns}/{name}").saveAsTable(f"{ns}.{name}")
-            listing.append((ns, name, "table"))
-    t = {n: spark.table(f"retail.{n}") for n in CATALOG["retail"]}
-    views = {
-        "avg_shelf_life": stock.avg_shelf_life(t["shipments"], t["products"]),
-        "remaining_stock": stock.remaining_stock(t["shipments"], t["inventory"], t["products"]),
-        "stock_waste": stock.stock_waste(t["shipments"], t["inventory"], t["products"], t["product_prices"]),
-        "duration_to_expiry": stock.duration_to_expiry(t["shipments"], t["inventory"], t["products"],
-                                                       "2024-06-15"),
-        "kpi": kpi.kpi(kpi.sales_window(t["product_prices"], t["products"], t["sales"], "2024-12-31"),
-                       t["shipments"], "2024-09-30"),
-        "offers_sold": kpi.offers_sold(t["sales"], t["offer_details"], t["product_prices"], t["products"],
-                                       "2024-12-31"),
-    }
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-        listing.append(("session", name, "view"))
-    return spark.createDataFrame(listing, "namespace string, name string, kind string")
+    store = Store(spark, store_root or new_run_dir(spark, "retail"))
+    load_tables(store, delivered(spark, source_dir))
+    return spark.createDataFrame(publish(store), "namespace string, name string, kind string")

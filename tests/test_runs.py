@@ -30,15 +30,15 @@ def test_landing_run_lands_one_day_and_reruns_cleanly(spark):
 def test_published_tables_and_views_answer_sql(spark):
     spark.sql("CREATE DATABASE IF NOT EXISTS retail")
     spark.range(3).write.mode("overwrite").saveAsTable("retail.someone_elses")
-    runs.publish_catalog(spark, _source(), tempfile.mkdtemp(prefix="catalog-"))
-    listing = runs.publish_catalog(spark, _source(), tempfile.mkdtemp(prefix="catalog-"))
+    root = tempfile.mkdtemp(prefix="catalog-")
+    runs.publish_catalog(spark, _source(), root)
+    listing = runs.publish_catalog(spark, _source(), root)
     assert spark.table("retail.someone_elses").count() == 3
     names = {(r.namespace, r.name) for r in listing.collect()}
-    assert ("retail", "sales") in names and ("census", "population_details") in names
-    assert ("weather", "forecast") in names and ("session", "kpi") in names
-    sales = spark.sql("SELECT count(*) FROM retail.sales").first()[0]
-    assert sales > 0
-    assert spark.sql("SELECT count(*) FROM avg_shelf_life").first()[0] > 0
+    assert ("census", "population_details") in names and ("weather", "forecast") in names
+    later = spark.newSession()  # has none of this session's temporary views
+    for namespace, name in names:
+        assert later.sql(f"SELECT * FROM {namespace}.{name}").count() > 0
 
 
 def test_stock_graph_refresh_replaces_lots_and_keeps_one_vertex_per_product(spark):

@@ -108,6 +108,7 @@ def test_json_round_trip_keeps_every_row(spark):
 
 def test_conforming_landed_batches_twice_adds_nothing(spark):
     from shelfwise.plans import runs
+    from shelfwise.plans.refresh import Store
     from shelfwise.sources import landing
     from shelfwise.sources.raw import ERP_MODELS
     root = tempfile.mkdtemp(prefix="conform-")
@@ -115,7 +116,6 @@ def test_conforming_landed_batches_twice_adds_nothing(spark):
     first = dict(map(tuple, runs.format_landed(spark, f"{root}/landing", f"{root}/retail").collect()))
     again = dict(map(tuple, runs.format_landed(spark, f"{root}/landing", f"{root}/retail").collect()))
     assert first["sales"] > 0 and first["shipments"] > 0
-    assert all(again[t] == 0 for t in runs.RETAIL_ORDER[2:])
-    stored = spark.read.parquet(f"{root}/retail/sales")
+    assert set(again.values()) == {0}
     raw = {t: read_raw(spark, _source(), t) for t in ("erp_invoices", "erp_products")}
-    assert _rows(stored) == _rows(conform.sales(raw["erp_invoices"], raw["erp_products"]))
+    assert _rows(Store(spark, f"{root}/retail").sales) == _rows(conform.sales(raw["erp_invoices"], raw["erp_products"]))
