@@ -96,6 +96,21 @@ def invoice_lines(invoices: DataFrame, schema: str = docs.INVOICE_LINES) -> Data
     )
 
 
+def current_lines(invoices: DataFrame) -> DataFrame:
+    """The lines of every invoice as it landed last: one row per line, with its invoice's branch, day and customer.
+
+    Copies of an invoice count once.  Only its id and load day are aggregated, and the lines are shuffled once.
+    """
+    newest = invoices.groupBy("id").agg(F.max("load_date").alias("load_date"))
+    rows = (invoices.select("id", "load_date", "branch_id", "date_creation", "ref_customer", "lines")
+            .join(newest, ["id", "load_date"]).distinct())
+    return rows.select(
+        F.col("id").alias("invoice_id"), "branch_id", parse_day("date_creation").alias("date"), F.col("ref_customer").alias("customer_id"),
+        F.explode(docs.parse("lines", docs.CURRENT_LINES)).alias("line"),
+    ).select("invoice_id", "branch_id", "date", "customer_id", F.col("line.product_ref").alias("product_id"),
+             F.col("line.product_type").alias("product_type"), F.col("line.qty").alias("quantity"), F.col("line.price").alias("price"))
+
+
 def batch_price_rows(products: DataFrame) -> DataFrame:
     """The distinct price rows of each landed (branch, day) batch."""
     return products.select(
@@ -247,10 +262,10 @@ def local_day_of_epoch_ms(epoch_ms, tz: str):
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall).cast("date")
 
 
-def population(raw: DataFrame, tz: str = "Europe/Madrid") -> DataFrame:
+def population(raw: DataFrame, tz: str = "Europe/Madrid", keep: list[str] | tuple = ()) -> DataFrame:
     """Census series to population rows from each series' first observation.
 
-    Region and sex segment are read from the dotted series title.
+    Region and sex segment are read from the dotted series title.  ``keep`` names raw columns to carry along in front.
     """
     first = F.get(docs.parse("Data", docs.CENSUS_DATA), 0)
     tokens = F.split(F.col("Nombre"), r"\.")
@@ -262,9 +277,10 @@ def population(raw: DataFrame, tz: str = "Europe/Madrid") -> DataFrame:
         .when(F.coalesce(token2.contains("Mujeres"), F.lit(False)), F.lit("Female"))
         .otherwise(F.lit("Total"))
     )
-    rows = raw.select("COD", "Nombre", first.alias("o"))
+    rows = raw.select("*", first.alias("o"))
     day = local_day_of_epoch_ms(F.col("o.Fecha"), tz)
     return rows.select(
+        *keep,
         concat_key(F.col("COD"), F.date_format(day, "yyyy-MM-dd")).alias("sid"),
         F.col("o.Anyo").cast("int").alias("for_year"),
         day.alias("date"),

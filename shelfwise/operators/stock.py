@@ -136,12 +136,8 @@ def avg_shelf_life(shipments: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def duration_to_expiry(shipments: DataFrame, inventory: DataFrame, products: DataFrame,
-                       as_of: str) -> DataFrame:
-    """Stock on hand at ``as_of``: days left to expiry and the urgency bands.
-
-    Bands overlap and include their bound: <= 3, <= 7, <= 30 and > 30 days.
-    """
+def lots_on_hand(shipments: DataFrame, inventory: DataFrame, products: DataFrame, as_of: str) -> DataFrame:
+    """Counted lots of known products that have not expired at ``as_of``, with their units and days left."""
     latest = latest_count(inventory, as_of).select("shipment_id", F.col("quantity").alias("qty_remaining"))
     prods = products.select("product_id", F.col("label").alias("product_label"))
     days = F.datediff(F.col("expiry_date"), F.lit(as_of).cast("date"))
@@ -150,14 +146,22 @@ def duration_to_expiry(shipments: DataFrame, inventory: DataFrame, products: Dat
         .join(prods, "product_id")
         .withColumn("days_to_expiry", days)
         .where(F.col("days_to_expiry") >= 0)
-        .select(
-            "shipment_id", "product_id", "product_label", "expiry_date", "qty_remaining",
-            "days_to_expiry",
-            (F.col("days_to_expiry") <= 3).alias("less_than_3days"),
-            (F.col("days_to_expiry") <= 7).alias("less_than_1week"),
-            (F.col("days_to_expiry") <= 30).alias("less_than_1month"),
-            (F.col("days_to_expiry") > 30).alias("more_than_1month"),
-        )
+        .select("shipment_id", "branch_id", "product_id", "product_label", "expiry_date", "qty_remaining", "days_to_expiry")
+    )
+
+
+def duration_to_expiry(shipments: DataFrame, inventory: DataFrame, products: DataFrame,
+                       as_of: str) -> DataFrame:
+    """Stock on hand at ``as_of``: days left to expiry and the urgency bands.
+
+    Bands overlap and include their bound: <= 3, <= 7, <= 30 and > 30 days.
+    """
+    return lots_on_hand(shipments, inventory, products, as_of).drop("branch_id").select(
+        "*",
+        (F.col("days_to_expiry") <= 3).alias("less_than_3days"),
+        (F.col("days_to_expiry") <= 7).alias("less_than_1week"),
+        (F.col("days_to_expiry") <= 30).alias("less_than_1month"),
+        (F.col("days_to_expiry") > 30).alias("more_than_1month"),
     )
 
 

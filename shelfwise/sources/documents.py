@@ -19,6 +19,7 @@ INVOICE_LINE = (
 INVOICE_LINES = f"array<{INVOICE_LINE}>"
 # The line fields a sale row needs; parsing only these skips building the others.
 SALE_LINES = "array<struct<product_ref:string,qty:bigint,price:double,fk_offer:string>>"
+CURRENT_LINES = "array<struct<product_ref:string,qty:bigint,price:double,product_type:string>>"
 INVOICE_LINE_TYPE = T.StructType([
     T.StructField(name, dtype, True) for name, dtype in [
         ("ref", T.StringType()), ("product_ref", T.StringType()), ("fk_product", T.StringType()),

@@ -34,6 +34,8 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "erp_offers": _schema(
         ("id", S), ("date_creation", S), ("discount_price", D), ("original_price", D),
         ("details", S), ("branch_id", S), ("load_date", DT)),
+    "erp_markdowns": _schema(
+        ("stock_id", S), ("date", S), ("old_price", D), ("new_price", D), ("branch_id", S), ("load_date", DT)),
     "weather_forecasts": _schema(("location", S), ("forecast", S), ("load_date", DT)),
     "weather_history": _schema(
         ("location", S), ("date", S), ("date_epoch", L), ("day", S), ("astro", S), ("hour", S)),
@@ -43,6 +45,7 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
     "grocery_items": _schema(("Member_number", L), ("Date", S), ("itemDescription", S)),
     "category_map": _schema(("product", S), ("product_id", S), ("type", S)),
     "price_bands": _schema(("type", S), ("min", D), ("max", D)),
+    "branch_locations": _schema(("branch_id", S), ("city", S), ("region", S)),
 }
 
 # The ERP models as the landing zone names them, and the table each comes from.
