@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import itertools
+from collections import Counter, defaultdict
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.operators import graph, louvain
@@ -72,3 +75,39 @@ def test_result_does_not_depend_on_partitioning(spark):
     one, _ = _final(louvain.louvain(v.repartition(1), e.repartition(1)))
     many, _ = _final(louvain.louvain(v.repartition(7), e.repartition(5, F.col("dst"))))
     assert one == many
+
+
+def random_graph(random: np.random.Generator, size: int, groups: int) -> dict[tuple[str, str], int]:
+    """Weighted edges, more of them inside a few groups than between."""
+    names, of = [f"v{i:03d}" for i in range(size)], random.integers(0, groups, size)
+    return {(names[i], names[j]): int(random.integers(1, 9)) for i in range(size) for j in range(i + 1, size)
+            if random.random() < (0.35 if of[i] == of[j] else 0.06)}
+
+
+def modularity(edges: dict, community: dict) -> int:
+    two_m, inside, total = 2 * sum(edges.values()), 0, Counter()
+    for (a, b), w in edges.items():
+        inside += 2 * w * (community[a] == community[b])
+        total[community[a]] += w
+        total[community[b]] += w
+    return two_m * inside - sum(t * t for t in total.values())
+
+
+@pytest.mark.parametrize("group", [500_000, 150])
+def test_no_single_move_improves_the_result(spark, monkeypatch, group):
+    """At the first level no vertex, and at the last no community of the level before, would be better off elsewhere."""
+    monkeypatch.setattr(louvain, "GROUP", group)
+    edges = random_graph(np.random.default_rng(8), 90, 5)
+    levels = louvain.louvain(_vertices(spark, ["v000"]), _edges(spark, [(a, b, w) for (a, b), w in edges.items()]))
+    found = defaultdict(dict)
+    for r in levels.collect():
+        found[r["level"]][r["id"]] = r["community"]
+    below = {v: v for v in found[0]}
+    for level in sorted(found):
+        now, reached = found[level], modularity(edges, found[level])
+        for part in set(below.values()):
+            members = [v for v in now if below[v] == part]
+            for target in {*now.values(), "alone"}:
+                assert modularity(edges, now | dict.fromkeys(members, target)) <= reached
+        below = now
+    assert len(set(below.values())) < 12
