@@ -36,10 +36,19 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
 
 
 class StoredRows:
-    """A stored set of rows, in one folder per value of the column ``folder``."""
+    """A stored set of rows, in one folder per value of the column ``folder``.
 
-    def __init__(self, spark: SparkSession, path: str, folder: str = "month"):
-        self.spark, self.path, self.folder = spark, path, folder
+    With ``like``, rows of the same columns, it can be read before anything is stored.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, folder: str = "month", like: DataFrame | None = None):
+        self.spark, self.path, self.folder, self.like = spark, path, folder, like
+
+    def read(self) -> DataFrame:
+        if self.like is None:
+            return self.spark.read.parquet(self.path)
+        stored = read_stored(self.spark, self.path, self.like.schema)
+        return self.like.limit(0) if stored is None else stored
 
     def add(self, rows: DataFrame) -> DataFrame:
         """Store the rows that are not stored yet, and return them.

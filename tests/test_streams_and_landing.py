@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import conform, graph, upsert
 from shelfwise.plans import landing as landing_plans
+from shelfwise.plans import stock as stock_plans
 from shelfwise.sources.raw import read_raw
 from shelfwise.streaming import jobs
 from tests.conftest import data_root
@@ -73,6 +74,26 @@ def test_customer_stream_applies_batches_in_load_order_whatever_the_arrival(spar
     assert _rows(got) == _rows(want)
 
 
+def test_stock_stream_keeps_the_newest_count_across_restarts(spark):
+    root = tempfile.mkdtemp(prefix="stream-stock-")
+    late = {t: _stage_in_two_parts(spark, t, f"{root}/{t}") for t in ("erp_inventory", "erp_stock", "erp_products")}
+    folders = [f"{root}/{t}" for t in late]
+    jobs.run_remaining_stock(spark, *folders, root)
+    for table, rows in late.items():
+        rows.repartition(2, "load_date").write.mode("append").parquet(f"{root}/{table}")
+    got = jobs.run_remaining_stock(spark, *folders, root)
+    assert _rows(got) == _rows(stock_plans.remaining_stock(spark, _source()))
+    assert _rows(jobs.run_remaining_stock(spark, *folders, root)) == _rows(got)
+
+
+def test_forecast_stream_adds_each_response_once(spark):
+    root = tempfile.mkdtemp(prefix="stream-forecast-")
+    late = _stage_in_two_parts(spark, "weather_forecasts", f"{root}/in")
+    jobs.run_format_forecast(spark, f"{root}/in", root)
+    late.repartition(2, "load_date").write.mode("append").parquet(f"{root}/in")
+    assert _rows(jobs.run_format_forecast(spark, f"{root}/in", root)) == _rows(conform.forecast(read_raw(spark, _source(), "weather_forecasts")))
+
+
 def test_copurchase_stream_counts_each_invoice_once(spark):
     root = tempfile.mkdtemp(prefix="stream-edges-")
     late_inv = _stage_in_two_parts(spark, "erp_invoices", f"{root}/inv")
