@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +27,10 @@ SPACE = "▁"
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 FILTER_BITS = 20
-#: Code points of texts that are encoded together.
-CHUNK = 2_000_000
+#: Characters of texts that are encoded together.
+CHUNK = 500_000
+#: Words whose ids an encoder keeps before it starts anew.
+WORDS_KEPT = 300_000
 #: Words longer than this go through Viterbi alone.
 LONG = 48
 
@@ -150,48 +153,83 @@ def encode_words(words: list[str], vocabulary: Vocabulary) -> tuple[np.ndarray,
     return ids, np.bincount(word, weights=n, minlength=len(words)).astype(np.int64)
 
 
+class Encoder:
+    """Encodes texts and keeps the ids of the words it has seen, up to ``WORDS_KEPT`` of them."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        self._forget()
+
+    def _forget(self) -> None:
+        self.number: dict[str, int] = {}
+        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after another, and where each text begins and the last one ends."""
+        if len(self.number) > WORDS_KEPT:
+            self._forget()
+        known, number = len(self.number), self.number
+        numbered = [[number.setdefault(w, len(number)) for w in WORDS.findall(SPACE + t.replace(" ", SPACE))] if t else [] for t in texts]
+        if len(number) > known:
+            ids, n = encode_words(list(islice(number, known, None)), self.vocabulary)
+            self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(n)])
+        words = np.fromiter(chain.from_iterable(numbered), np.int64)
+        each = self.ends[words + 1] - self.ends[words]
+        ends = np.concatenate([[0], np.cumsum(each)])
+        at = np.arange(ends[-1]) + np.repeat(self.ends[words] - ends[:-1], each)
+        return self.ids[at], ends[np.concatenate([[0], np.cumsum([len(w) for w in numbered], dtype=np.int64)])]
+
+
+@lru_cache(maxsize=2)
+def encoder(model: bytes) -> Encoder:
+    """The encoder of a model; a Python worker keeps it from task to task."""
+    return Encoder(load_vocabulary(model))
+
+
 def encode(texts: list[str], vocabulary: Vocabulary) -> list[np.ndarray]:
-    """The ids of every text; words that occur repeatedly are encoded once."""
-    number: dict[str, int] = {}
-    numbered = [[number.setdefault(w, len(number)) for w in WORDS.findall(SPACE + t.replace(" ", SPACE))] if t else [] for t in texts]
-    if not number:
-        return [np.zeros(0, np.int64) for _ in texts]
-    ids, n = encode_words(list(number), vocabulary)
-    first = np.cumsum(n) - n
-    out = []
-    for words in numbered:
-        each = n[words] if words else np.zeros(0, np.int64)
-        ends = np.cumsum(each)
-        at = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - each, each)
-        out.append(ids[np.repeat(first[words], each) + at] if words else np.zeros(0, np.int64))
-    return out
-
-
-def decode(ids: list[int], vocabulary: Vocabulary) -> str:
-    """The text of some ids."""
-    return b"".join([vocabulary.texts[i] for i in ids]).decode("utf-8", "replace").replace(SPACE, " ")[1:]
-
-
-def encode_texts(texts: DataFrame, model: bytes, *, text: str = "text", ids: str = "ids") -> DataFrame:
+    """The ids of every text."""
+    ids, ends = Encoder(vocabulary).encode(texts)
+    return np.split(ids, ends[1:-1]) if texts else []
+
+
+def decode(ids: pa.Array, offsets: np.ndarray, vocabulary: Vocabulary) -> list[str]:
+    """The texts of ids that lie one after another."""
+    pieces = pa.array(vocabulary.texts, pa.binary()).take(ids)
+    joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pieces), b"")
+    return [x.decode("utf-8", "replace").replace(SPACE, " ")[1:] for x in joined.to_pylist()]
+
+
+def _slices(sizes: np.ndarray) -> list[tuple[int, int]]:
+    """Neighbouring rows of about ``CHUNK`` characters or ids together."""
+    cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK)) + 1), len(sizes)]
+    return list(zip(cuts, cuts[1:], strict=False))
+
+
+def encode_texts(texts: DataFrame, model: bytes, *, text: str = "text", ids: str = "ids", restored: str | None = None) -> DataFrame:
     """``texts`` with the ids of its text column; null and empty texts have none.
 
-    Decoding gives the text back, but for U+2581, which stands for a space in every such model.  A column
-    already named ``ids`` is replaced; all others are kept.
+    Decoding gives the text back, but for U+2581, which stands for a space in every such model; a column named by
+    ``restored`` tells whether it does.  Columns already named so are replaced; all others are kept.
     """
     shared = texts.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("ids array<int>, restored boolean")
     def encoded(batch: pa.Array) -> pa.Array:
-        vocabulary, whole, out = load_vocabulary(shared.value), [t or "" for t in batch.to_pylist()], []
-        ends = np.cumsum([len(t) for t in whole])
-        cuts = [0, *(np.flatnonzero(np.diff(ends // CHUNK)) + 1), len(whole)]
-        for a, b in zip(cuts, cuts[1:]):
-            out += encode(whole[a:b], vocabulary)
-        offsets = np.concatenate([[0], np.cumsum([len(x) for x in out])]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*out, np.zeros(0, np.int64)]).astype(np.int32)))
-
+        own, out = encoder(shared.value), []
+        for a, b in _slices(pc.fill_null(pc.utf8_length(batch), 0).to_numpy(zero_copy_only=False)):
+            whole = [t or "" for t in batch[a:b].to_pylist()]
+            values, offsets = own.encode(whole)
+            same = [x == y for x, y in zip(decode(pa.array(values), offsets, own.vocabulary), whole, strict=True)] if restored else [None] * len(whole)
+            out.append(pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values)), pa.array(same, pa.bool_())],
+                                                  names=["ids", "restored"]))
+        return pa.concat_arrays(out)
+
+    new = {ids: "ids"} | ({restored: "restored"} if restored else {})
+    kept = [c for c in texts.columns if c not in new]
     # Otherwise Spark would encode again for every expression that uses the ids.
-    return texts.withColumn(ids, encoded.asNondeterministic()(F.col(text)))
+    done = texts.select(*kept, encoded.asNondeterministic()(F.col(text)).alias("_encoded"))
+    return done.select(*kept, *(F.col(f"_encoded.{field}").alias(name) for name, field in new.items()))
 
 
 def decode_texts(tokens: DataFrame, model: bytes, *, ids: str = "ids", text: str = "text") -> DataFrame:
@@ -200,8 +238,11 @@ def decode_texts(tokens: DataFrame, model: bytes, *, ids: str = "ids", text: str
 
     @F.arrow_udf("string")
     def decoded(batch: pa.Array) -> pa.Array:
-        vocabulary = load_vocabulary(shared.value)
-        return pa.array([None if x is None else decode(x, vocabulary) for x in batch.to_pylist()], pa.string())
+        vocabulary, out = load_vocabulary(shared.value), []
+        lengths = pc.fill_null(pc.list_value_length(batch), 0).to_numpy(zero_copy_only=False)
+        for a, b in _slices(lengths):
+            out += decode(batch[a:b].flatten(), np.concatenate([[0], np.cumsum(lengths[a:b])]), vocabulary)
+        return pc.if_else(batch.is_valid(), pa.array(out, pa.string()), None)
 
     return tokens.withColumn(text, decoded(F.col(ids)))
 
@@ -211,5 +252,4 @@ def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
     docs = tables.read(spark, source_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    both = decode_texts(encode_texts(docs, model), model, text="decoded")
-    return both.select("doc_id", F.size("ids").alias("n_pieces"), "ids", (F.col("decoded") == F.col("text")).alias("restored"))
+    return encode_texts(docs, model, restored="restored").select("doc_id", F.size("ids").alias("n_pieces"), "ids", "restored")
