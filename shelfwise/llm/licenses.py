@@ -3,8 +3,9 @@
 The second part is a set-similarity join of text blocks with notice templates.  Template words
 are ordered by how many documents hold them, rarest first.  A block that contains enough of a
 template must hold one of the template's first words in that order (prefix filter) and must have
-enough template words at all (length filter).  Only documents with such a word are cut into blocks,
-and in blocks with enough words every stretch that starts at a template word is compared.
+enough template words at all (length filter).  The rarest template word of a block also bounds what can follow it
+in that order (positional filter).  Only documents with such a word are cut into blocks, and in blocks that pass every
+stretch that starts at a template word is compared.  Where two templates differ in a word or two, those words must be there.
 
 Everything is built-in column functions.
 """
@@ -55,6 +56,8 @@ NOTICES = {
 }
 #: Share of a template's distinct words that must stand together.
 CONTAINMENT = 0.85
+#: Templates that share more than this part of their words are told apart by the words that only one has.
+ALIKE = 0.75
 #: Words over which a characteristic sentence may be spread.  A short notice stands in as many words as it has.
 SPREAD = 64
 
@@ -81,6 +84,12 @@ def rarest_first(lines: DataFrame, templates: list[str]) -> list[list[str]]:
     return [sorted(set(t.split()), key=lambda w: (counts.get(w, 0), w)) for t in templates]
 
 
+def telling_words(ordered: list[list[str]]) -> list[set[str]]:
+    """For each template the words that tell it from templates much like it."""
+    return [set().union(*(set(own) - set(other) for other in ordered if other is not own and len(set(own) & set(other)) > ALIKE * len(own)))
+            for own in ordered]
+
+
 def template_matches(lines: DataFrame, key: str, templates: list[tuple[str, str, int]], containment: float = CONTAINMENT) -> DataFrame:
     """Per row of ``lines`` with a match: ``labels`` and the best ``containment`` found.
 
@@ -91,18 +100,23 @@ def template_matches(lines: DataFrame, key: str, templates: list[tuple[str, str,
     least = [math.ceil(containment * len(words) - 1e-9) for words in ordered]
     # With fewer than `least` words from some place on, a stretch whose rarest word is there cannot match.
     prefix = {w for words, n in zip(ordered, least, strict=True) for w in words[: len(words) - n + 1]}
+    telling = telling_words(ordered)
     places = session.createDataFrame(
-        [(t, label, spread, w, i, len(words), n) for t, ((label, _, spread), words, n) in enumerate(zip(templates, ordered, least, strict=True)) for i, w in enumerate(words)],
-        "template int, label string, spread int, word string, place int, size int, least int")
+        [(t, label, spread, w, i, len(words), n, [words.index(x) for x in sorted(telling[t])])
+         for t, ((label, _, spread), words, n) in enumerate(zip(templates, ordered, least, strict=True)) for i, w in enumerate(words)],
+        "template int, label string, spread int, word string, place int, size int, least int, telling array<int>")
     hinted = F.arrays_overlap(F.split("line", " "), F.array(*map(F.lit, sorted(prefix))))
     words = lines.where(hinted).select(key, F.posexplode(F.split(F.trim("line"), " ")).alias("at", "word"))
     # Blocks are two spreads long and overlap by one, so every stretch lies whole in a block.
     number = F.floor(F.col("at") / F.col("spread"))
     held = (words.join(F.broadcast(places), "word").withColumn("block", F.explode(F.array(number, number - 1)))
-            .groupBy(key, "template", "label", "spread", "block", "size", "least").agg(F.collect_list(F.struct("at", "place")).alias("hits")))
+            .groupBy(key, "template", "label", "spread", "block", "size", "least", "telling").agg(F.collect_list(F.struct("at", "place")).alias("hits")))
     from_here = lambda start: F.filter("hits", lambda h: (h["at"] >= start["at"]) & (h["at"] < start["at"] + F.col("spread")))
-    together = F.array_max(F.transform("hits", lambda start: F.size(F.array_distinct(F.transform(from_here(start), lambda h: h["place"])))))
-    enough = F.size(F.array_distinct("hits.place")) >= F.col("least")
+    count = lambda places: F.when(F.size(F.array_except("telling", places)) == 0, F.size(F.array_distinct(places)))
+    together = F.array_max(F.transform("hits", lambda start: count(F.transform(from_here(start), lambda h: h["place"]))))
+    # No more template words can be there than stand in the order from the rarest one on.
+    positional = F.col("size") - F.array_min("hits.place") >= F.col("least")
+    enough = positional & (F.size(F.array_distinct("hits.place")) >= F.col("least"))
     found = held.withColumn("together", F.when(enough, together)).where(F.col("together") >= F.col("least"))
     return found.groupBy(key).agg(F.array_sort(F.collect_set("label")).alias("labels"), F.max(F.col("together") / F.col("size")).alias("containment"))
 

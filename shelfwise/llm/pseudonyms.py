@@ -4,7 +4,7 @@ Card, account, phone and identity numbers, network addresses, dates, mail addres
 secret tokens are replaced by values of the same format.  A value is numbered within its
 format and the number is permuted by a keyed Feistel network, so under one key equal values
 get equal pseudonyms in every document, different values get different ones, and the holder
-of the key can undo them.  Numbers that carry a check digit keep it valid (or invalid).
+of the key can undo them.  Card and account numbers count only with a right check digit, and keep one.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import datetime
 import hashlib
 import re
 import secrets
+import unicodedata
 from collections.abc import Callable
 from functools import lru_cache
 
@@ -26,7 +27,7 @@ from shelfwise.llm import tables
 KEY_SETTING = "spark.shelfwise.pseudonymKey"
 ROUNDS = 8
 
-#: Characters that are permuted among themselves.
+#: Characters that are permuted among themselves; those of other scripts follow from ``alphabet``.
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
              "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿß", "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ")
 FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
@@ -39,7 +40,7 @@ FORMATS = {
     "iban": r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?!\w)",
     "secret": r"(?<!\w)(?:[0-9a-f]{32,}|[0-9A-F]{32,}|AKIA[0-9A-Z]{16}|(?:gh[pousr]|sk|pk|xox[abp])[_-]\w{16,})(?!\w)",
     "identity": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
-    "card": r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)",
+    "card": r"(?<!\w)(?:\d{13,19}|\d{4}(?: \d{4}){3}(?: \d{3})?|\d{4}(?:-\d{4}){3}(?:-\d{3})?|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)",
     "phone": r"(?<!\w)(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}|\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}[.-]\d{3}[.-]\d{4})(?!\w)",
 }
 _ANY = re.compile("|".join(f"(?P<{name}>{pattern})" for name, pattern in FORMATS.items()))
@@ -47,16 +48,30 @@ _ANY = re.compile("|".join(f"(?P<{name}>{pattern})" for name, pattern in FORMATS
 _HINT = re.compile(r"\d[\d .()-]{5}|@|\d[^\W_]{3}|[^\W_]{3}\d|AKIA[A-Z]|(?:gh[pousr]|sk|pk|xox[abp])[_-]\w{16}|[a-f]{32}|[A-F]{32}")
 
 
+@lru_cache(maxsize=10_000)
+def alphabet(character: str) -> str | None:
+    """The letters or digits that a character is permuted with: those of its kind among the 128 around it."""
+    if not character.isalnum():
+        return None
+    block, kind = ord(character) & ~127, unicodedata.category(character)
+    return next((a for a in ALPHABETS if character in a), None) or "".join(
+        c for c in map(chr, range(block, block + 128)) if unicodedata.category(c) == kind and not any(c in a for a in ALPHABETS))
+
+
+def _mixed(text: str, bits: int, key: bytes) -> int:
+    """``bits`` pseudo-random bits that depend on all of ``text``."""
+    blocks = [hashlib.blake2b(f"{text}|{i}".encode(), key=key).digest() for i in range(-(-bits // 512))]
+    return int.from_bytes(b"".join(blocks), "big") & ((1 << bits) - 1)
+
+
 def permute(value: int, size: int, key: bytes, tweak: str, *, undo: bool = False) -> int:
     """A keyed permutation of 0 .. size-1: a balanced Feistel network, walked until it lands in range."""
     half = max(1, ((size - 1).bit_length() + 1) // 2)
-    mask = (1 << half) - 1
     while True:
-        left, right = value >> half, value & mask
+        left, right = value >> half, value & ((1 << half) - 1)
         for i in reversed(range(ROUNDS)) if undo else range(ROUNDS):
             known = left if undo else right
-            digest = hashlib.blake2b(f"{tweak}|{size}|{i}|{known}".encode(), key=key, digest_size=16).digest()
-            mixed = (right if undo else left) ^ int.from_bytes(digest, "big") & mask
+            mixed = (right if undo else left) ^ _mixed(f"{tweak}|{size:x}|{i}|{known:x}", half, key)
             left, right = (mixed, left) if undo else (right, mixed)
         value = left << half | right
         if value < size:
@@ -65,19 +80,19 @@ def permute(value: int, size: int, key: bytes, tweak: str, *, undo: bool = False
 
 def permute_text(text: str, key: bytes, tweak: str, *, undo: bool = False) -> str:
     """Permute the letters and digits of a text within their alphabets; other characters stay."""
-    alphabets = [next((a for a in ALPHABETS if c in a), None) for c in text]
+    alphabets = [alphabet(c) for c in text]
     value, size = 0, 1
-    for c, alphabet in zip(text, alphabets, strict=True):
-        if alphabet:
-            value, size = value * len(alphabet) + alphabet.index(c), size * len(alphabet)
+    for c, letters in zip(text, alphabets, strict=True):
+        if letters:
+            value, size = value * len(letters) + letters.index(c), size * len(letters)
     if size == 1:
         return text
     value = permute(value, size, key, tweak, undo=undo)
     out = []
-    for c, alphabet in zip(reversed(text), reversed(alphabets), strict=True):
-        if alphabet:
-            value, i = divmod(value, len(alphabet))
-            c = alphabet[i]
+    for c, letters in zip(reversed(text), reversed(alphabets), strict=True):
+        if letters:
+            value, i = divmod(value, len(letters))
+            c = letters[i]
         out.append(c)
     return "".join(reversed(out))
 
@@ -94,11 +109,13 @@ def luhn(digits: str) -> int:
     return (sum(map(int, digits[-1::-2])) + sum(d - 9 * (d > 9) for d in doubled)) % 10
 
 
+def _digits(text: str) -> str:
+    return "".join(c for c in text if c.isdigit())
+
+
 def _card(text: str, key: bytes, undo: bool) -> str:
-    digits = "".join(c for c in text if c.isdigit())
-    body = permute_text(digits[:-1], key, "card", undo=undo)
-    # The last digit keeps its distance from the right check digit, so validity is kept.
-    return _fill(text, body + str((luhn(digits) - luhn(body + "0")) % 10))
+    body = permute_text(_digits(text)[:-1], key, "card", undo=undo)
+    return _fill(text, body + str(-luhn(body + "0") % 10))
 
 
 def iban_remainder(compact: str) -> int:
@@ -109,8 +126,6 @@ def iban_remainder(compact: str) -> int:
 def _iban(text: str, key: bytes, undo: bool) -> str:
     compact = text.replace(" ", "")
     body = permute_text(compact[4:], key, "iban" + compact[:2], undo=undo)
-    if iban_remainder(compact) != 1:
-        return _fill(text, compact[:4] + body)
     return _fill(text, f"{compact[:2]}{98 - iban_remainder(compact[:2] + '00' + body):02}{body}")
 
 
@@ -155,23 +170,48 @@ PERMUTED: dict[str, Callable[[str, bytes, bool], str]] = {
     "email": _email, "ip": _ip, "date": _date, "iban": _iban, "secret": _secret, "identity": _identity, "card": _card, "phone": _phone}
 
 
+_GROUP = re.compile(r"[^ -]+")
+#: Formats with a check digit: whether it is right, and the fewest characters.
+CHECKED: dict[str, tuple[Callable[[str], bool], int]] = {
+    "card": (lambda text: 13 <= len(_digits(text)) <= 19 and luhn(_digits(text)) == 0, 13),
+    "iban": (lambda text: text[:2].isalpha() and text[2:4].isdigit() and iban_remainder(text.replace(" ", "")) == 1, 12)}
+
+
 @lru_cache(maxsize=50_000)
 def pseudonym(kind: str, text: str, key: bytes, undo: bool = False) -> str:
     """The pseudonym of one value, or with ``undo`` the value of a pseudonym."""
     return PERMUTED[kind](text, key, undo)
 
 
+def _valid(kind: str, text: str) -> tuple[int, int] | None:
+    """Start and end of the value inside a match; None where its check digit rules it out.
+
+    Numbers next to each other can match as one, so every run of whole groups of digits is tried, longer ones first.
+    """
+    if kind not in CHECKED:
+        return 0, len(text)
+    right, least = CHECKED[kind]
+    starts, ends = ([m.start() for m in _GROUP.finditer(text)], [m.end() for m in _GROUP.finditer(text)])
+    parts = [(a, b) for a in starts for b in ends if b - a >= least]
+    return next((p for p in sorted(parts, key=lambda p: (p[0] - p[1], p[0])) if right(text[p[0]: p[1]])), None)
+
+
 def pseudonymize(text: str, key: bytes, *, undo: bool = False) -> tuple[str, list[tuple[int, int, str]]]:
     """The text with pseudonyms, and (start, end, kind) of each in the new text."""
     if not _HINT.search(text):
         return text, []
-    out, spans, at, length = [], [], 0, 0
-    for match in _ANY.finditer(text):
-        new = pseudonym(match.lastgroup, match[0], key, undo)
-        out += [text[at: match.start()], new]
-        length += match.start() - at + len(new)
+    out, spans, at, length, look = [], [], 0, 0, 0
+    while match := _ANY.search(text, look):
+        value = _valid(match.lastgroup, match[0])
+        if value is None:
+            look = match.start() + _GROUP.match(match[0]).end()
+            continue
+        start, end = match.start() + value[0], match.start() + value[1]
+        new = pseudonym(match.lastgroup, text[start:end], key, undo)
+        out += [text[at:start], new]
+        length += start - at + len(new)
         spans.append((length - len(new), length, match.lastgroup))
-        at = match.end()
+        at = look = end
     return "".join([*out, text[at:]]) if out else text, spans
 
 

@@ -88,6 +88,43 @@ def test_secrets_without_a_digit_are_replaced_in_any_text(secret):
     assert pseudonyms.pseudonymize(new, KEY, undo=True)[0] == f"the key is {secret} for now"
 
 
+@pytest.mark.parametrize("length", [40, 128, 256, 3000])
+def test_no_part_of_a_long_secret_stays(length):
+    """Made-up tokens of one repeated character, where anything left would show."""
+    for token in ("a1" * (length // 2), "sk_" + "Zz9" * (length // 3)):
+        new, _ = pseudonyms.pseudonymize(f"token {token} end", KEY)
+        kept = [x == y for x, y in zip(new[9:], f"token {token} end"[9:], strict=True)][: length - 8]
+        assert sum(kept) < 0.2 * length + 8 and "1" * 12 not in "".join(str(int(k)) for k in kept)
+        assert pseudonyms.pseudonymize(new, KEY, undo=True)[0] == f"token {token} end"
+
+
+def test_letters_of_other_scripts_are_replaced():
+    """A made-up Cyrillic mail name."""
+    new, spans = pseudonyms.pseudonymize("пишите: иван.петров@пример.example.com", KEY)
+    name = new[spans[0][0]:].split("@")[0]
+    assert name != "иван.петров" and name[4] == "." and all("а" <= c <= "я" or c in "ѐёђѓєѕіїјљњћќѝўџ." or c.islower() for c in name)
+    assert pseudonyms.pseudonymize(new, KEY, undo=True)[0].endswith("иван.петров@пример.example.com")
+
+
+def test_only_numbers_with_a_right_check_digit_are_cards():
+    """Made-up numbers: an order number, and a card next to another number."""
+    assert pseudonyms.pseudonymize("order 4111111111111112 and DE88370400440532013000", KEY) == ("order 4111111111111112 and DE88370400440532013000", [])
+    new, spans = pseudonyms.pseudonymize("paid 4111 1111 1111 1111 27 times", KEY)
+    assert [k for *_, k in spans] == ["card"] and new.endswith(" 27 times") and "4111 1111" not in new
+
+
+def test_private_data_is_found_where_a_plain_reading_finds_it():
+    """Made-up values between made-up words: exactly they change, whatever stands around them."""
+    values = ["jo@x.example.org", "4111 1111 1111 1111", "+1 (017) 555-7713", "10.1.2.3", "1980-02-29", "DE89370400440532013000", "078-05-1120", "ab12" * 10]
+    words = ["on 12 May", "room 404,", "v1.2.3.4.5", "2024-13-45", "x" * 40, "1234567"]
+    for i, value in enumerate(values):
+        for j, word in enumerate(words):
+            before, after = f"{word} ", f", {words[(j - i) % len(words)]}"
+            new, spans = pseudonyms.pseudonymize(before + value + after, KEY)
+            assert new.startswith(before) and new.endswith(after) and value not in new
+            assert [(a, b) for a, b, _ in spans] == [(len(before), len(new) - len(after))]
+
+
 def test_toxicity_sees_through_disguise_and_respects_exceptions():
     lexicon = toxicity.Lexicon({"clown": 5.0}, ("clown fish",))
     assert toxicity.score("you cl0wn", lexicon) > 0.5 and toxicity.score("you с1own".replace("1", "l"), lexicon) > 0.5
@@ -166,3 +203,29 @@ def test_main_text_comes_from_the_article_or_from_what_varies(spark):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
     got = {r["page_id"]: r["text"] for r in main_text.extract_main_text(pages).collect()}
     assert all(got[i] == f"News of day {i}" for i in range(8)) and got[8] == got[9] == "" and got[10].startswith("alone")
+
+
+def test_license_join_finds_what_a_plain_comparison_of_all_stretches_finds(spark):
+    """Made-up documents of shuffled, thinned and stretched notices, compared with every template at every place."""
+    import random
+
+    chance, templates = random.Random(3), licenses.TEMPLATES
+    rows = [("nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.")]
+    for n in range(120):
+        label = chance.choice(list(templates))
+        words = [w for w in templates[label].split() if chance.random() < 0.93]
+        if n % 3 == 0:
+            chance.shuffle(words)
+        for _ in range(chance.choice([0, 3, 30, 60])):
+            words.insert(chance.randrange(len(words) + 1), chance.choice(["wort", "the", "software", "license"]))
+        rows.append((str(n), " ".join(["vor"] * chance.randrange(70) + words)))
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id string, text string"), phrases={"no such phrase": "none"}, notices={}).collect()
+    sets = {label: set(t.split()) for label, t in templates.items()}
+    telling = {"cc-by-nc": {"noncommercial"}, "cc-by-sa": {"sharealike"}}
+    want = {}
+    for key, text in rows:
+        words = "".join(c if c.isalnum() else " " for c in text.lower()).split()
+        stretches = [set(words[i: i + licenses.SPREAD]) for i in range(len(words))]
+        want[key] = sorted(label for label, t in sets.items() if any(len(t & s) >= licenses.CONTAINMENT * len(t) and telling.get(label, set()) <= s for s in stretches))
+    assert want["nc"] == ["cc-by-nc"] and sum(map(bool, want.values())) > 40
+    assert {r["doc_id"]: r["labels"] for r in got} == want
