@@ -8,7 +8,7 @@ bound until the k-th best score exceeds the next bound: no later vector can ente
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import tables
-from shelfwise.llm.vectors import best, match_in_blocks, matrix, merged, products, ranked, sample_of, usable
+from shelfwise.llm.vectors import MATCHES, best, match_in_blocks, matrix, merged, products, ranked, sample_of, usable, whole_products
 
 PIVOTS = 48
 #: Vectors evaluated between two looks at the bound.
 STEP = 64
-#: Each query is sent to this many slots, among which the vectors are dealt.
-SLOTS = 32
+#: Vectors are dealt to slots of about this many, and each query is sent to all of them.
+SLOT = 2048
 
 
 def _distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -32,19 +32,19 @@ def _distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.column_stack([np.sqrt(np.maximum(0, apart)), squares])
 
 
-def search(own: np.ndarray, own_table: np.ndarray, others: np.ndarray, table: np.ndarray, ids: np.ndarray, k: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+def search(own: np.ndarray, own_table: np.ndarray, others: np.ndarray, table: np.ndarray, ids: np.ndarray, k: int, least: float, inner: Callable = products) -> tuple[np.ndarray, np.ndarray]:
     """Places and scores of the k best vectors for one query among those that score ``least`` at least."""
     apart = np.abs(table[:, :-1] - own_table[:-1]).max(axis=1, initial=0)
     bounds = (table[:, -1] + own_table[-1] - apart**2) / 2
     bounds += 1e-9 * (np.abs(bounds) + table[:, -1] + own_table[-1])  # rounding must not hide a match
     order = np.argsort(-bounds)
     bounds = bounds[order]
-    found, scores = np.zeros(0, int), np.zeros(0)
+    found, scores = np.zeros(0, int), inner(others[:0], own[None])[:, 0]
     for at in range(0, len(order), STEP):
         if bounds[at] < least:
             break
         part = order[at: at + STEP]
-        found, scores = np.append(found, part), np.append(scores, products(others[part], own[None])[:, 0])
+        found, scores = np.append(found, part), np.append(scores, inner(others[part], own[None])[:, 0])
         keep = best(scores, ids[found], k)
         found, scores = found[keep], scores[keep]
         if len(scores) == k:
@@ -52,13 +52,15 @@ def search(own: np.ndarray, own_table: np.ndarray, others: np.ndarray, table: np
     return found[scores >= least], scores[scores >= least]
 
 
-def exact_top_k(vectors: DataFrame, is_query: Column, k: int, *, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
+def exact_top_k(vectors: DataFrame, is_query: Column, k: int, *, whole: bool = False, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """For every row that ``is_query`` selects, the k rows of largest inner product.
 
     Gives ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller id.  Rows with a null id
     and vectors that are null or hold null or non-finite components take no part; shorter vectors count as padded with
-    zeros.  A row never finds its own id, and a repeated id is found once.
+    zeros.  A row never finds its own id, and a repeated id is found once.  With ``whole``, components are whole numbers and
+    scores are too, exact as long as they fit into 64 bits.
     """
+    inner = whole_products if whole else products
     rows = merged(vectors.where(F.col(key).isNotNull() & usable(vector, zero=True)).select(
         F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), is_query.alias("query")))
     sample_ids, sample = sample_of(rows)
@@ -72,7 +74,7 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int, *, key: str = "vec
             least = np.full(len(own), -np.inf)
             for i in np.flatnonzero(batch.column("query").to_numpy(zero_copy_only=False)):
                 rest = ids != own_ids[i]
-                scores = products(own[i: i + 1], others)[0][rest]
+                scores = inner(own[i: i + 1], others)[0][rest]
                 if len(at := best(scores, ids[rest], k)) == k:  # the result is at least as good as the best of the sample
                     least[i] = scores[at[-1]]
             offsets = pa.array(np.arange(len(own) + 1, dtype=np.int32) * table.shape[1])
@@ -86,20 +88,20 @@ def exact_top_k(vectors: DataFrame, is_query: Column, k: int, *, key: str = "vec
         out = []
         for i in range(len(q)):
             rest = np.flatnonzero(c != q[i])
-            at, scores = search(own[i], own_table[i], others[rest], table[rest], c[rest], k, least[i])
+            at, scores = search(own[i], own_table[i], others[rest], table[rest], c[rest], k, least[i], inner)
             out.append((np.full(len(at), q[i]), c[rest[at]], scores))
         return tuple(np.concatenate(x) for x in zip(*out, strict=True))
 
     indexed = rows.mapInArrow(add_table, "id long, vector array<double>, query boolean, table array<double>, least double")
-    slots = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SLOTS - 1).cast("long"))).alias("slot")
+    slots_needed = -(-rows.count() // SLOT) or 1
+    slots = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slots_needed - 1).cast("long"))).alias("slot")
     queries = indexed.where("query").select(slots, "id", "vector", "table", "least")
-    candidates = indexed.select(F.pmod(F.xxhash64("id"), F.lit(SLOTS)).alias("slot"), "id", "vector", "table")
-    return ranked(match_in_blocks(queries, candidates, score), k)
+    candidates = indexed.select(F.pmod(F.xxhash64("id"), F.lit(slots_needed)).alias("slot"), "id", "vector", "table")
+    return ranked(match_in_blocks(queries, candidates, k, score, "query_id long, vec_id long, score long" if whole else MATCHES), k)
 
 
 def scaled_embedding_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 10 best of all embeddings for every hundredth one, on components scaled to whole 1024ths."""
     scaled = tables.read(spark, source_dir, "embeddings").where(usable("embedding", zero=True)).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024).cast("double")).alias("embedding"))
-    found = exact_top_k(scaled, F.col("vec_id") % 100 == 0, 10)
-    return found.withColumn("score", F.col("score").cast("long"))
+    return exact_top_k(scaled, F.col("vec_id") % 100 == 0, 10, whole=True)

@@ -19,6 +19,8 @@ from shelfwise.llm.tables import split_by_keys
 BLOCK = 512
 #: Vectors that every query is compared with first, chosen by the hash of their id.
 SAMPLE = 1024
+#: Matches that a task keeps to leave out those that better ones have overtaken.
+KEPT = 500_000
 MATCHES = "query_id long, vec_id long, score double"
 
 
@@ -90,20 +92,47 @@ def _blocks(rows: DataFrame, name: str) -> DataFrame:
             .agg(F.collect_list(F.struct(*fields)).alias(name)).drop("part"))
 
 
-def match_in_blocks(queries: DataFrame, candidates: DataFrame, score: Callable[[pa.StructArray, pa.StructArray], tuple]) -> DataFrame:
-    """Matches of the queries and candidates that share a ``slot``.
+def k_best(found: list[np.ndarray], k: int) -> list[np.ndarray]:
+    """Of query ids, candidate ids and scores: the k best of each query, every pair once, ties to the smaller id."""
+    queries, ids, scores = found
+    order = np.lexsort((-scores, ids, queries))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(queries[order]) != 0) | (np.diff(ids[order]) != 0)
+    order = order[new]
+    order = order[np.lexsort((ids[order], -scores[order], queries[order]))]
+    place = np.arange(len(order)) - np.searchsorted(queries[order], queries[order])
+    return [x[order[place < k]] for x in found]
+
+
+def match_in_blocks(queries: DataFrame, candidates: DataFrame, k: int, score: Callable[[pa.StructArray, pa.StructArray], tuple],
+                    matches: str = MATCHES) -> DataFrame:
+    """Matches of the queries and candidates that share a ``slot``: at least each query's k best.
 
     ``score`` takes the rows of a query block and of a candidate block (all columns but ``slot``) and
-    returns query ids, candidate ids and scores.
+    returns query ids, candidate ids and scores.  A task hands on no more than k matches of a query, as long as it can keep
+    ``KEPT`` of them.
     """
     pairs = _blocks(queries, "queries").join(_blocks(candidates, "candidates"), "slot").select("queries", "candidates")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept, waiting, size = None, [], 0
+
+        def merged_matches() -> list[np.ndarray]:
+            return k_best([np.concatenate(x) for x in zip(*([kept] if kept else []), *waiting, strict=True)], k)
+
         for batch in batches:
             for q, c in zip(batch.column("queries"), batch.column("candidates"), strict=True):
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in score(q.values, c.values)], names=["query_id", "vec_id", "score"])
-
-    return pairs.mapInArrow(run, MATCHES)
+                waiting.append(score(q.values, c.values))
+                size += len(waiting[-1][0])
+                if size > KEPT:
+                    kept, waiting, size = merged_matches(), [], 0
+                    if len(kept[0]) > KEPT:
+                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in kept], names=["query_id", "vec_id", "score"])
+                        kept = None
+        if kept or waiting:
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in merged_matches()], names=["query_id", "vec_id", "score"])
+
+    return pairs.mapInArrow(run, matches)
 
 
 def ranked(matches: DataFrame, k: int) -> DataFrame:

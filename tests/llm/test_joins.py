@@ -97,6 +97,32 @@ def test_approximate_search_finds_nine_in_ten(vectors):
     assert np.mean([len(got[i] & set(w)) / 20 for i, w in want.items()]) >= 0.9
 
 
+@pytest.mark.parametrize("longest", [1.0, 50.0])
+def test_recall_does_not_depend_on_a_few_long_vectors(spark, longest):
+    """Far more vectors than the first sample holds, of different lengths, and three that are much longer."""
+    random = np.random.default_rng(9)
+    vectors = random.normal(size=(12_000, 24)) * random.uniform(0.5, 1.5, (12_000, 1))
+    vectors[:3] *= longest
+    rows = [(i, [float(x) for x in v]) for i, v in enumerate(vectors)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest.nearest_neighbours(frame, F.col("vec_id") % 200 == 7, 20).toPandas().groupby("query_id")["vec_id"].apply(set)
+    found = []
+    for i in range(7, len(rows), 200):
+        scores = vectors @ vectors[i]
+        scores[i] = -np.inf
+        found.append(len(got[i] & set(np.argsort(-scores)[:20].tolist())) / 20)
+    assert np.mean(found) >= 0.9
+
+
+def test_large_whole_scores_are_exact(spark):
+    """Made-up components so large that sums of doubles would round."""
+    rows = [(i, [float(3**17 + i), float(3**17 - 2 * i), 1.0]) for i in range(40)]
+    found = exact_search.exact_top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0, 5, whole=True)
+    whole = {i: [int(x) for x in v] for i, v in rows}
+    want = sorted(((-sum(a * b for a, b in zip(whole[0], v, strict=True)), i) for i, v in whole.items() if i))[:5]
+    assert [(r["vec_id"], r["score"]) for r in found.orderBy("rank").collect()] == [(i, -s) for s, i in want]
+
+
 def test_few_vectors_are_all_found(vectors):
     _, frame = vectors
     few = frame.where("vec_id < 5 or vec_id >= 3000")
