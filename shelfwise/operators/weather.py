@@ -92,7 +92,8 @@ def backfill_forecast_documents(backfill: DataFrame, history: DataFrame, seed: s
     pick = 8 + F.pmod(md5_u32(F.concat(F.lit(seed), F.col("city_name"),
                                         F.date_format("target_date", "yyyy-MM-dd"))), F.lit(7))
     chosen = F.get(F.col("hour"), pick.cast("int"))
-    current = F.struct(chosen.time_epoch.alias("last_updated_epoch"), chosen.time.alias("last_updated"))
+    moved = F.get(F.col("times"), pick.cast("int"))
+    current = F.struct(moved.time_epoch.alias("last_updated_epoch"), moved.time.alias("last_updated"))
     day = (F.col("day")
            .withField("daily_will_it_rain", chosen.will_it_rain)
            .withField("daily_chance_of_rain", chosen.chance_of_rain)
@@ -104,7 +105,7 @@ def backfill_forecast_documents(backfill: DataFrame, history: DataFrame, seed: s
         F.sort_array(F.collect_list(F.struct("time", "time_epoch"))).alias("times"))
     hours = F.transform(F.col("hour"), lambda hr, i: hr.withField("time", F.get(F.col("times"), i).time)
                         .withField("time_epoch", F.get(F.col("times"), i).time_epoch))
-    target_epoch = F.unix_seconds(F.to_utc_timestamp(F.col("target_date").cast("timestamp"), F.lit("UTC")))
+    target_epoch = F.unix_date("target_date").cast("bigint") * 86_400  # midnight UTC, whatever the session's time zone
     forecast_day = F.struct(
         F.date_format("target_date", "yyyy-MM-dd").alias("date"), target_epoch.alias("date_epoch"),
         day.alias("day"), astro.alias("astro"), hours.alias("hour"))

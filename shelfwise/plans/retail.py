@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators import conform
 from shelfwise.operators.upsert import CUSTOMER_VALUES, PRODUCT_VALUES, batch_upsert
@@ -59,6 +60,15 @@ class Retail:
     def sales(self) -> DataFrame:
         return conform.sales(self.raw.erp_invoices, self.raw.erp_products)
 
+    def sales_until(self, last_day: str, months: int = 12) -> DataFrame:
+        """Sales of the months up to a day.
+
+        Days arrive as text that sorts by date, so the range also reaches the scan of the invoices.
+        """
+        last = F.lit(last_day).cast("date")
+        days = F.col("date_creation").between(F.add_months(last, -months).cast("string"), last.cast("string"))
+        return conform.sales(self.raw.erp_invoices.where(days), self.raw.erp_products)
+
     @property
     def offers(self) -> DataFrame:
         return conform.offers(self.raw.erp_offers)

@@ -7,16 +7,14 @@ the run produces, so running again after a stop gives the same data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shelfwise.operators import graph, kpi, louvain, pricing, stock
 from shelfwise.plans.refresh import Store, delivered, load_tables, publish
 from shelfwise.session import new_run_dir
 from shelfwise.sources import landing
 from shelfwise.sources.raw import ERP_MODELS, PUBLIC_MODELS, RAW_SCHEMAS, read_raw
-from shelfwise.streaming.store import VersionedStore
 
 
 def landing_run(spark: SparkSession, source_dir: str, day: str | None = None,
@@ -67,28 +65,30 @@ def format_batch_run(spark: SparkSession, source_dir: str, day: str | None = Non
     return format_landed(spark, landing_root, store_root or new_run_dir(spark, "retail"), day, branch_id)
 
 
-def refresh_stock_graph(spark: SparkSession, source_dir: str, graph_root: str) -> DataFrame:
-    """Refresh a stored product graph from the conformed tables.
+def refresh_stock_graph(spark: SparkSession, source_dir: str, graph_root: str | None = None, loads: Column | None = None) -> DataFrame:
+    """Bring a stored product graph up to date with further loads, all delivered ones by default.
 
-    Shipment vertices and stock edges are replaced by the current sellable lots;
-    product vertices are upserted by id (a relabelled product keeps one vertex);
-    stored co-purchase edges are left as they are.  Returns (table, rows).
+    ``loads`` is a condition on ``load_date``.  Lots and the edges to them are replaced by the currently sellable ones; products and
+    co-purchase edges stay, and a relabelled product keeps one vertex.  Running a load again changes nothing.
+    Returns per element its rows and the sum of units or weights.
     """
-    from shelfwise.plans.retail import Retail
-    r = Retail(spark, source_dir)
-    sellable = stock.sellable_shipments(r.shipments, r.inventory)
-    priced = stock.priced_stock(r.product_prices, stock.sellable_inventory(r.shipments, r.inventory),
-                                with_date=True)
-    vertices = VersionedStore(spark, f"{graph_root}/product_vertices", T.StructType(
-        [T.StructField(c, T.StringType()) for c in ("id", "label", "type")]))
-    before = vertices.current_version()
-    vertices.write(graph.product_vertices(r.products, vertices.read()), (before or 0) + 1)
-    sellable.write.mode("overwrite").parquet(f"{graph_root}/shipment_vertices")
-    graph.stock_edges(priced, r.products, sellable).write.mode("overwrite").parquet(f"{graph_root}/stock_edges")
-    counts = [("product_vertices", vertices.read().count())]
-    for name in ("shipment_vertices", "stock_edges"):
-        counts.append((name, spark.read.parquet(f"{graph_root}/{name}").count()))
-    return spark.createDataFrame(counts, "table string, rows bigint")
+    root = graph_root or new_run_dir(spark, "graph")
+    store = Store(spark, f"{root}/tables")
+    load_tables(store, {m: rows for m, rows in delivered(spark, source_dir, loads).items() if m in ERP_MODELS})
+    sellable = stock.sellable_shipments(store.shipments, store.inventory)
+    priced = stock.priced_stock(store.product_prices, stock.sellable_inventory(store.shipments, store.inventory), with_date=True)
+    parts = {
+        "Product": (graph.product_vertices(store.products), None),
+        "Shipment": (sellable, "quantity"),
+        "in_stock": (graph.stock_edges(priced, store.products, sellable), "quantity"),
+        "purchased_with": (graph.copurchase_edges(store.sales, store.product_prices), "weight"),
+    }
+    counts = []
+    for element, (rows, amount) in parts.items():
+        rows.write.mode("overwrite").parquet(f"{root}/{element}")
+        total = F.coalesce(F.sum(amount), F.lit(0)).cast("bigint") if amount else F.lit(None).cast("bigint")
+        counts.append((element, *spark.read.schema(rows.schema).parquet(f"{root}/{element}").agg(F.count("*"), total).first()))
+    return spark.createDataFrame(counts, "element string, rows bigint, total bigint")
 
 
 def exploitation_run(spark: SparkSession, source_dir: str, out_root: str | None = None, store_root: str | None = None,

@@ -7,14 +7,19 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import json
 import random
+import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfwise.functions.columns import title_case, zero_digit_flag
 from shelfwise.functions.ids import number_rows
-from shelfwise.operators import conform, graph, kpi, pricing, prepare, stock, upsert
+from shelfwise.operators import conform, graph, kpi, pricing, prepare, quality, stock, upsert
+from shelfwise.plans import weather as weather_plans
 from shelfwise.sources.raw import RAW_SCHEMAS
+from shelfwise.sources.stored import StoredDimension
 
 D = dt.date
 
@@ -98,8 +103,10 @@ def test_upsert_whole_row_wins_and_conflicting_batches_are_rejected(spark):
     table = {r.product_id: (r.label, r.description, r.branch_id) for r in result.table.collect()}
     assert table == {"A": ("a", "x", "B1"), "B": ("b", None, "B2"), "C": ("c", "z", "B2")}
     assert [tuple(r) for r in result.conflicts.collect()] == [(D(2024, 1, 15), "B1", "A")]
-    again = upsert.batch_upsert(cand, "product_id", upsert.PRODUCT_VALUES, existing=result.table)
-    assert sorted(map(tuple, again.table.collect())) == sorted(map(tuple, result.table.collect()))
+    stored = StoredDimension(spark, tempfile.mkdtemp(prefix="upsert-") + "/products", "product_id", upsert.PRODUCT_VALUES)
+    for _ in range(2):  # applying the same batches to the stored table again changes nothing
+        stored.load(cand)
+        assert sorted(map(tuple, stored.read().collect())) == sorted(map(tuple, result.table.collect()))
 
 
 def _invoices(spark, rows):
@@ -230,3 +237,25 @@ def test_category_modularity_of_two_triangles(spark):
     rows = graph.community_modularity(edges, members).collect()
     assert sorted((r.community, r.inside, r.degree) for r in rows) == [("L", 3, 7), ("R", 3, 7)]
     assert all(abs(r.modularity - (3 / 7 - 1 / 4)) < 1e-12 for r in rows)
+
+
+def test_every_reference_reports_its_orphan(spark):
+    """Made-up tables in which each reference has one child without a parent, one with, and a null."""
+    parents = spark.createDataFrame([("p",)], "id string")
+    children = spark.createDataFrame([("p",), ("gone",), ("gone",), (None,)], "ref string")
+    found = quality.foreign_key_violations([(name, children, "ref", parents, "id") for name in ("a.ref", "b.ref")])
+    assert sorted(map(tuple, found.collect())) == [("a.ref", "gone", 2), ("b.ref", "gone", 2)]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles", "Asia/Tokyo"])
+def test_backfilled_documents_bear_the_target_day_in_any_time_zone(spark, sf0001, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        row = weather_plans.backfill_forecast_documents(spark, sf0001, "2024-07-01", "2024-07-02").first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    day, current = json.loads(row["forecast"])["forecastday"][0], json.loads(row["current"])
+    assert day["date"] == str(row["load_date"]) and day["date_epoch"] == (row["load_date"] - dt.date(1970, 1, 1)).days * 86_400
+    assert current["last_updated"].startswith(day["date"])
+    assert {"time": current["last_updated"], "time_epoch": current["last_updated_epoch"]}.items() <= day["hour"][int(current["last_updated"][11:13])].items()

@@ -7,9 +7,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from shelfwise.plans import runs
+from shelfwise.plans import graph, kpi, runs, stock
 from shelfwise.sources.raw import read_raw
 from tests.conftest import data_root
+from tests.oracle import spark_rows
 
 
 def _source():
@@ -41,10 +42,18 @@ def test_published_tables_and_views_answer_sql(spark):
         assert later.sql(f"SELECT * FROM {namespace}.{name}").count() > 0
 
 
-def test_stock_graph_refresh_replaces_lots_and_keeps_one_vertex_per_product(spark):
+def test_stock_graph_takes_loads_one_after_another(spark):
     root = tempfile.mkdtemp(prefix="graph-")
-    first = dict(map(tuple, runs.refresh_stock_graph(spark, _source(), root).collect()))
-    again = dict(map(tuple, runs.refresh_stock_graph(spark, _source(), root).collect()))
-    assert first == again
-    products = read_raw(spark, _source(), "erp_products").select("id").distinct().count()
-    assert first["product_vertices"] <= products and first["stock_edges"] > 0
+    runs.refresh_stock_graph(spark, _source(), root, F.col("load_date") < "2024-01-01")
+    found = {r["element"]: (r["rows"], r["total"]) for r in runs.refresh_stock_graph(spark, _source(), root).collect()}
+    again = runs.refresh_stock_graph(spark, _source(), root, F.col("load_date") < "2023-06-01")
+    assert found == {r["element"]: (r["rows"], r["total"]) for r in again.collect()}
+    jobs = {"Product": graph.product_vertices, "Shipment": stock.sellable_shipments, "in_stock": graph.stock_edges, "purchased_with": graph.copurchase_edges}
+    for element, job in jobs.items():
+        assert spark_rows(spark.read.parquet(f"{root}/{element}")) == spark_rows(job(spark, _source()))
+    assert found["Product"][1] is None and found["purchased_with"][1] > 0
+
+
+def test_sale_days_reach_the_invoice_scan(spark):
+    plan = kpi.kpi_sales_window(spark, _source())._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(date_creation,2023-12-31)" in plan
