@@ -1,33 +1,33 @@
 """The main text of web pages, by deducing the template that pages of one host share.
 
-A page is a sequence of tokens: tags with their path, and blocks of text.  Over a sample of a host's pages every
+A page is a sequence of tokens, blocks of text with the path of elements they stand in.  Over a host's pages every
 token has an occurrence vector, how often it stands on each page.  Tokens with equal vectors form an
-equivalence class.  Classes that most pages share and whose tokens keep one order are valid; nested
-into each other they are the host's template, and what varies between their tokens are slots.
+equivalence class.  Classes that most pages share and whose tokens keep one order are valid; nested by their
+paths they are the host's template, and what varies between their tokens are slots.
 Text that belongs to the template itself (notices, menus, slogans) is no content; the text in slots is,
 unless the slot lies in a part that says it is something else: navigation, a form, comments.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
-from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import tables
 
-#: Pages of a host from which its template is deduced.
-SAMPLE_PAGES = 24
-#: Pages that must share a token before it can belong to a template.
+#: Different pages that must share a token before it can belong to a template.
 LEAST_PAGES = 4
-#: Groups to which the pages of each host are dealt.
-HOST_GROUPS = 32
+#: Share of a host's pages above which what they have in common is its template, and from which on it is no part of a
+#: single page's article when it stands outside the marked one.
+TEMPLATE, NOTICE = 0.5, 0.05
 
 #: Elements whose content is no text of the page.
 RAW = frozenset("script style noscript template textarea svg math iframe object title".split())
@@ -40,10 +40,12 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike "
                    "strong sub sup td th time tt u var wbr".split())
 #: Words in a class, id or role that say what a part of the page is.
-NAMED_APART = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|"
-    r"sidebar|widget|menu|nav\w*|breadcrumbs?|comments?|replies|respond|share|sharing|social|related|recommended|pagination|pager|"
-    r"toolbar|login|signup|complementary|contentinfo|search)(?:$|[\s_-])", re.I)
+APART_NAMES = (r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|"
+               r"sidebar|widget|menu|nav\w*|breadcrumbs?|comments?|replies|respond|share|sharing|social|related|recommended|pagination|pager|"
+               r"toolbar|login|signup|complementary|contentinfo|search")
+NAMED_APART = re.compile(rf"(?:^|[\s_-])(?:{APART_NAMES})(?:$|[\s_-])", re.I)
+#: Inside an article only whole names count: its own search-results or share-prices are content.
+WHOLLY_APART = re.compile(rf"(?:^|\s)(?:{APART_NAMES})(?:$|\s)", re.I)
 NAMED_EDGE = re.compile(r"(?:^|[\s_-])(?:header|footer|masthead|copyright)(?:$|[\s_-])", re.I)
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<close>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
 NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -86,7 +88,8 @@ class _Page:
         names = " ".join(next(filter(None, m), "") for m in NAMES.findall(rest)) if "=" in rest else ""
         above = self.stack[-1] if self.stack else _Element("", "", False, False)
         article = above.article or tag in ARTICLE
-        apart = above.apart or tag in APART or bool(names and tag not in ("html", "body") and NAMED_APART.search(names))
+        apart = above.apart or tag in APART or bool(
+            names and tag not in ("html", "body") and (WHOLLY_APART if above.article else NAMED_APART).search(names))
         apart = apart or not article and (tag in EDGES or bool(names and NAMED_EDGE.search(names)))
         self.stack.append(_Element(tag, f"{tag}.{names}" if names else tag, apart, article))
 
@@ -127,72 +130,66 @@ def _end_of(tag: str) -> re.Pattern:
     return re.compile(rf"</{tag}\s*>", re.I)
 
 
-def deduce_template(pages: list[list[Block]]) -> list[str]:
-    """Text tokens of the template that the pages share, as "path text".
+BLOCKS = "array<struct<token:long,text:string,article:boolean>>"
 
-    Tokens with one occurrence vector are a class; it is valid when it covers at least
-    ``LEAST_PAGES`` and over half of the pages and its tokens stand in the same order on each.
-    """
-    vectors: dict[str, Counter] = defaultdict(Counter)
-    places: list[dict[str, int]] = []
-    for i, page in enumerate(pages):
-        place = {}
-        for at, block in enumerate(page):
-            for token in (block.path, f"{block.path} {block.text}"):
-                vectors[token][i] += 1
-                place.setdefault(token, at)
-        places.append(place)
-    classes: dict[tuple, list[str]] = defaultdict(list)
-    for token, vector in vectors.items():
-        if len(vector) >= LEAST_PAGES and 2 * len(vector) > len(pages):
-            classes[tuple(sorted(vector.items()))].append(token)
-    template = []
-    for vector, tokens in classes.items():
-        orders = {tuple(sorted(tokens, key=lambda t: (places[i][t], t))) for i, _ in vector}
-        if len(orders) == 1:
-            template += [t for t in tokens if " " in t]
-    return sorted(template)
-
-
-def main_text(page: str, template: frozenset[str] = frozenset()) -> str:
-    """The page's main text, its blocks joined by empty lines.
-
-    A page that marks its article is taken at its word: all of the article is content.  Elsewhere text of the template is dropped.
-    """
-    found = [b for b in blocks(page) if not b.apart]
-    if any(b.article for b in found):
-        return "\n\n".join(b.text for b in found if b.article)
-    return "\n\n".join(b.text for b in found if f"{b.path} {b.text}" not in template)
 
+def _content_blocks(pages: pa.Array) -> pa.Array:
+    """The text blocks of every page that no element sets apart.  A block's token stands for its text and path."""
+    found = [[b for b in blocks(page or "") if not b.apart] for page in pages.to_pylist()]
+    every = [b for page in found for b in page]
+    tokens = np.array([int.from_bytes(hashlib.blake2b(f"{b.path} {b.text}".encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
+                       for b in every], np.int64)
+    offsets = np.concatenate([[0], np.cumsum([len(page) for page in found])]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(
+        [pa.array(tokens), pa.array([b.text for b in every], pa.string()), pa.array([b.article for b in every], pa.bool_())], names=["token", "text", "article"]))
 
-def _deduce(table: pa.Table) -> pa.Table:
-    template = deduce_template([blocks(p) for p in table.column("html").to_pylist()])
-    return pa.table({"host": table.column("host").slice(0, 1), "template": pa.array([template], pa.list_(pa.string()))})
 
+def content_blocks(page: str) -> Column:
+    return F.arrow_udf(_content_blocks, BLOCKS)(F.col(page))
 
-def extract_main_text(pages: DataFrame, *, url: str = "url", page: str = "html", key: str = "page_id") -> DataFrame:
-    """``pages`` with the main text of each in a column ``text``.
 
-    Templates are deduced from at most ``SAMPLE_PAGES`` pages of each host, chosen by hash; every page is extracted
-    whole.  Null and empty pages give an empty text.  Pages without a host share no template.  A column already named
+def deduce_templates(pages: DataFrame) -> DataFrame:
+    """The tokens that the pages of a host share: (host, template), a list of (token, share of the pages).
+
+    ``pages`` has host, page (a number that equal pages share) and blocks.  Tokens that occur equally often on each page are
+    a class.  A class is told by the sum of its pages' numbers, each times the occurrences, and is valid when its
+    tokens stand in the same order on every page.
+    """
+    different = pages.groupBy("host", "page").agg(F.first("blocks.token").alias("tokens"))
+    sizes = different.groupBy("host").agg(F.count("*").alias("all")).where(F.col("all") >= LEAST_PAGES)
+    each = (different.join(sizes, "host").select("host", "all", "page", F.posexplode("tokens").alias("at", "token"))
+            .groupBy("host", "all", "page", "token").agg(F.min("at").alias("at"), F.count("*").alias("times")))
+    mark = F.xxhash64("page", "times").cast("decimal(20,0)")
+    shared = (each.groupBy("host", "all", "token").agg(F.count("*").alias("held"), F.sum(mark).alias("class"))
+              .where((F.col("held") >= LEAST_PAGES) & (F.col("held") >= NOTICE * F.col("all"))).select("host", "token", "class", (F.col("held") / F.col("all")).alias("share")))
+    orders = (each.join(shared, ["host", "token"]).groupBy("host", "class", "page")
+              .agg(F.xxhash64(F.sort_array(F.collect_list(F.struct("at", "token"))).getField("token")).alias("order"))
+              .groupBy("host", "class").agg((F.min("order") == F.max("order")).alias("valid")).where("valid"))
+    return shared.join(orders, ["host", "class"]).groupBy("host").agg(F.collect_list(F.struct("token", "share")).alias("template"))
+
+
+def extract_main_text(pages: DataFrame, *, url: str = "url", page: str = "html") -> DataFrame:
+    """``pages`` with the main text of each in a column ``text``, its blocks joined by empty lines.
+
+    The text is what a page puts into the slots of its host's template.  Templates are deduced from all pages of a host, equal
+    ones counted once; a host with fewer than ``LEAST_PAGES`` different ones has none.  A marked article is a check on both sides: nothing
+    inside it is dropped as template, and what ``NOTICE`` of the pages share outside it is none of its text.
+
+    Null and empty pages give an empty text.  Pages without a host share no template.  A column already named
     ``text`` is replaced; all others are kept.
     """
-    host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/@]*@)?([^/:?#]+)", 1))
-    hosted = pages.drop("text").withColumn("_host", host)
-    chosen = Window.partitionBy("host").orderBy(F.xxhash64("key"), "key")
-    sample = (hosted.where((F.col("_host") != "") & F.col(page).isNotNull()).select(F.col("_host").alias("host"), F.col(key).alias("key"), F.col(page).alias("html"))
-              .withColumn("n", F.row_number().over(chosen)).where(F.col("n") <= SAMPLE_PAGES))
-    templates = sample.select("host", "html").groupBy("host").applyInArrow(_deduce, "host string, template array<string>").where(F.size("template") > 0)
-
-    @F.arrow_udf("string")
-    def extracted(html_: pa.Array, template: pa.Array) -> pa.Array:
-        return pa.array([main_text(h or "", frozenset(t or ())) for h, t in zip(html_.to_pylist(), template.to_pylist(), strict=True)], pa.string())
-
-    # One host may have a third of all pages: its pages are dealt to several groups, each with a copy of the template.
-    copies = templates.select(F.col("host").alias("_host"), F.col("template").alias("_template"), F.explode(F.sequence(F.lit(0), F.lit(HOST_GROUPS - 1))).alias("_group"))
-    dealt = hosted.withColumn("_group", F.pmod(F.xxhash64(key), F.lit(HOST_GROUPS)).cast("int"))
-    joined = dealt.join(copies, ["_host", "_group"], "left")
-    return joined.withColumn("text", extracted(F.col(page), F.col("_template"))).drop("_host", "_group", "_template")
+    kept = [c for c in pages.columns if c != "text"]
+    host, found, template = tables.unused(pages, "host", "blocks", "template")
+    name = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/@]*@)?([^/:?#]+)", 1))
+    parsed = pages.select(*kept, name.alias(host), content_blocks(page).alias(found))
+    templates = deduce_templates(pages.select(name.alias("host"), F.xxhash64(page).alias("page"), content_blocks(page).alias("blocks")).where("host != ''"))
+    joined = parsed.join(templates.select(F.col("host").alias(host), F.col("template").alias(template)), host, "left")
+    marked = F.exists(found, lambda b: b["article"])
+    common = F.transform(F.filter(template, lambda t: t["share"] > F.when(marked, NOTICE).otherwise(TEMPLATE)), lambda t: t["token"])
+    # Arrays of bounded size: a template has no more tokens than 1 / NOTICE pages.
+    dropped = F.coalesce(common, F.array().cast("array<long>"))
+    text = F.array_join(F.transform(F.filter(found, lambda b: b["article"] | ~F.array_contains(dropped, b["token"])), lambda b: b["text"]), "\n\n")
+    return joined.select(*kept, text.alias("text"))
 
 
 def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -237,14 +237,16 @@ def keep_one_of_each(texts: DataFrame, *, key: str = "doc_id", text: str = "text
 
     Rows are told apart by key and text, so different texts under one repeated key are judged each.
     """
+    own, stays = tables.unused(texts, "key", "kept")
     hashed = F.xxhash64(F.coalesce(F.col(text), F.lit("")))
-    keyed = texts.withColumn("_key", F.struct(F.col(key).isNull().alias("missing"), F.coalesce(F.col(key).cast("long"), F.lit(0)).alias("key"), hashed.alias("hash")))
-    groups = near_duplicate_groups(keyed, key="_key", text=text, similarity=similarity)
-    states = groups.groupBy("_key").agg(F.count("*").alias("rows"), F.max(F.col("_key") == F.col("component_id")).alias("kept"))
-    doubtful = states.where("rows > 1 or not kept").select("_key", "kept").checkpoint()
-    maybe, sure = tables.split_by_keys(keyed, "_key", doubtful)
-    judged = maybe.join(doubtful, "_key", "left").where(F.coalesce("kept", F.lit(True))).drop("kept")
-    return sure.unionByName(judged.dropDuplicates(["_key"])).drop("_key")
+    filled = F.coalesce(F.col(key), F.lit("0").cast(texts.schema[key].dataType))
+    keyed = texts.withColumn(own, F.struct(F.col(key).isNull().alias("missing"), filled.alias("key"), hashed.alias("hash")))
+    groups = near_duplicate_groups(keyed, key=own, text=text, similarity=similarity)
+    states = groups.groupBy(own).agg(F.count("*").alias("rows"), F.max(F.col(own) == F.col("component_id")).alias(stays))
+    doubtful = states.where((F.col("rows") > 1) | ~F.col(stays)).select(own, stays).checkpoint()
+    maybe, sure = tables.split_by_keys(keyed, own, doubtful)
+    judged = maybe.join(doubtful, own, "left").where(F.coalesce(stays, F.lit(True))).drop(stays)
+    return sure.unionByName(judged.dropDuplicates([own])).drop(own)
 
 
 def document_components(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,6 +15,12 @@ def fold(key: str, folds: int) -> Column:
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit("")).cast("binary")) % folds
 
 
+def unused(rows: DataFrame, *names: str) -> list[str]:
+    """The names, each with as many underscores in front as it takes to differ from all columns of ``rows``."""
+    taken = {c.lower() for c in rows.columns}
+    return [next(n for i in range(1, len(taken) + 2) if (n := "_" * i + name) not in taken) for name in names]
+
+
 #: Groups in which a label's rows are ranked before the final ranking.
 SAMPLE_GROUPS = 64
 
@@ -44,7 +50,8 @@ def split_by_keys(rows: DataFrame, key: str, keys: DataFrame) -> tuple[DataFrame
     Only bucket numbers of the keys are broadcast, at most ``KEY_BUCKETS``.  A join of the first
     part with ``keys`` then spares the others the shuffle; the more keys, the fewer it spares.
     """
-    bucket = F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).cast("int").alias("_bucket")
+    (name,) = unused(rows, "bucket")
+    bucket = F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).cast("int").alias(name)
     buckets = F.broadcast(keys.select(bucket).distinct())
     numbered = rows.select("*", bucket)
-    return (numbered.join(buckets, "_bucket", "left_semi").drop("_bucket"), numbered.join(buckets, "_bucket", "left_anti").drop("_bucket"))
+    return (numbered.join(buckets, name, "left_semi").drop(name), numbered.join(buckets, name, "left_anti").drop(name))

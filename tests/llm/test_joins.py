@@ -57,6 +57,12 @@ def test_one_row_of_each_group_stays(spark, texts):
     assert near_duplicates.keep_one_of_each(frame.limit(0)).count() == 0
 
 
+def test_text_keys_and_columns_of_any_name_stay(spark):
+    rows = [("b", "one two three four five six", 1, 2, "x"), ("a", "one two three four five six", 3, 4, "y"), (None, None, 5, 6, "z")]
+    frame = spark.createDataFrame(rows, "doc_id string, text string, kept int, key int, _key string")
+    assert sorted(map(tuple, near_duplicates.keep_one_of_each(frame).collect()), key=str) == sorted(rows[1:], key=str)
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(0, 60)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     got = {r["node"]: r["component"] for r in connected_components(edges).collect()}

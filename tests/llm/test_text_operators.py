@@ -197,12 +197,45 @@ def page(body: str) -> str:
 
 def test_main_text_comes_from_the_article_or_from_what_varies(spark):
     marked = page("<nav><a>Home</a></nav><article><h1>T &amp; x</h1><p>one<br>two <b>th</b>ree<p>four</article><div class='comments'><p>no</p></div><script>'<p>'</script>")
-    assert main_text.main_text(marked) == "T & x\n\none two three\n\nfour"
     rows = [(i, "http://a.example/x", page(f"<div><p>Our slogan</p><p>News of day {i}</p></div>"), "clash") for i in range(8)]
     rows += [(8, None, None, None), (9, "http://b.example", "", None), (10, "http://b.example", "<p>alone <unclosed", None)]
+    rows += [(11, "http://c.example", marked, None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
     got = {r["page_id"]: r["text"] for r in main_text.extract_main_text(pages).collect()}
     assert all(got[i] == f"News of day {i}" for i in range(8)) and got[8] == got[9] == "" and got[10].startswith("alone")
+    assert got[11] == "T & x\n\none two three\n\nfour"
+
+
+def test_copies_of_one_page_keep_their_text(spark):
+    """Made-up pages of one host: five copies of an article without a mark, and an article with names that look like labels."""
+    rows = [(i, "http://a.example/x", page("<div><p>First.</p><p>Second.</p></div>"), 1, 2) for i in range(5)]
+    rows += [(5, "http://b.example/", page("<main><p class='search-results'>Found</p><p class='share'>Tell</p></main>"), 1, 2)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string, _host int, blocks int")
+    found = main_text.extract_main_text(frame)
+    assert found.columns == [*frame.columns, "text"]
+    assert [r["text"] for r in found.orderBy("page_id").collect()] == ["First.\n\nSecond."] * 5 + ["Found"]
+
+
+def test_templates_equal_a_plain_comparison_of_all_pages(spark):
+    """Made-up pages whose blocks are drawn from few lines, so that they share some always, some often, some in changing order."""
+    import random
+
+    chance, pages = random.Random(4), []
+    for host in range(6):
+        for _ in range(chance.choice([3, 7, 12])):
+            own = [f"fixed {i}" for i in range(4)] + [f"often {i}" for i in range(5) if chance.random() < 0.7] + [f"own {chance.random()}"]
+            if host % 2:
+                chance.shuffle(own)
+            pages.append((f"http://h{host}.example", own))
+    rows = [(i, url, "".join(f"<p>{x}</p>" for x in own)) for i, (url, own) in enumerate(pages)]
+    got = {r["page_id"]: r["text"] for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i, (url, own) in enumerate(pages):
+        near = [p for u, p in pages if u == url]
+        held = {x: tuple(x in p for p in near) for x in own}
+        alike = {v: [x for x in held if held[x] == v] for v in held.values()}
+        in_order = {v: len({tuple(x for x in p if x in c) for p, h in zip(near, v, strict=True) if h}) == 1 for v, c in alike.items()}
+        template = {x for x, v in held.items() if sum(v) >= 4 and sum(v) > len(near) / 2 and in_order[v]}
+        assert got[i] == "\n\n".join(x for x in own if x not in template)
 
 
 def test_license_join_finds_what_a_plain_comparison_of_all_stretches_finds(spark):
