@@ -63,11 +63,14 @@ def copurchase_edges(sales: DataFrame, prices: DataFrame) -> DataFrame:
     return pair_weights(basket_counts(basket_products(sales, prices)))
 
 
+def summed_edges(changes: DataFrame) -> DataFrame:
+    """One row per edge from any number of changes to its weight; edges that come to 0 are gone."""
+    return changes.groupBy("src", "dst").agg(F.sum("weight").cast("bigint").alias("weight")).where(F.col("weight") != 0)
+
+
 def accumulate_edges(existing: DataFrame, delta: DataFrame) -> DataFrame:
     """Add a batch's pair weights to stored edges, creating the missing ones."""
-    return (existing.select("src", "dst", "weight").unionByName(delta.select("src", "dst", "weight"))
-            .groupBy("src", "dst").agg(F.sum("weight").cast("bigint").alias("weight"))
-            .where(F.col("weight") != 0))
+    return summed_edges(existing.select("src", "dst", "weight").unionByName(delta.select("src", "dst", "weight")))
 
 
 def undirected_adjacency(edges: DataFrame) -> DataFrame:

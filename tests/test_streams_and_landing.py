@@ -48,18 +48,46 @@ def test_sales_stream_restarts_without_losing_or_repeating_rows(spark):
     assert _rows(got) == _rows(conform.sales(raw["erp_invoices"], raw["erp_products"]))
 
 
+def _as_stream(spark, invoices, products):
+    return jobs._tagged(invoices, "inv", jobs.SALES_INPUT).unionByName(jobs._tagged(products, "price", jobs.SALES_INPUT))
+
+
 def test_replayed_micro_batch_changes_nothing(spark):
-    root = tempfile.mkdtemp(prefix="stream-replay-")
-    stores = jobs.SalesStores(spark, root)
+    state = jobs.CopurchaseState(spark, tempfile.mkdtemp(prefix="stream-replay-"))
     inv = read_raw(spark, _source(), "erp_invoices")
     prod = read_raw(spark, _source(), "erp_products")
-    batch = jobs._tagged(inv, "inv", jobs.SALES_INPUT).unionByName(jobs._tagged(prod, "price", jobs.SALES_INPUT))
-    jobs.merge_sales(stores, batch, 0)
-    first = _rows(stores.sales.read())
-    jobs.merge_sales(stores, batch, 0)
-    assert _rows(stores.sales.read()) == first
-    jobs.merge_sales(stores, batch, 1)
-    assert _rows(stores.sales.read()) == first
+    early = _as_stream(spark, inv.where(F.col("load_date") < SPLIT_DAY), prod.where(F.col("load_date") < SPLIT_DAY))
+    batch = _as_stream(spark, inv, prod)
+    state.merge(early, 0)
+    state.merge(batch, 1)
+    edges, items = _rows(state.edges()), _rows(state.items.read())
+    assert edges
+    for batch_id in (1, 2):  # the same micro-batch after a failure, then the same documents in a later one
+        state.merge(batch, batch_id)
+        assert (_rows(state.edges()), _rows(state.items.read())) == (edges, items)
+
+
+def test_price_rows_and_lines_that_land_later_change_old_baskets(spark):
+    """Documents made up for the test: one invoice lands on two days, and a second lot repeats the price day of A."""
+    def invoice(day, *products):
+        lines = ",".join(f'{{"product_ref":"{p}","qty":1,"price":1.0,"fk_offer":null}}' for p in products)
+        return ("I1", "2024-01-05", f"[{lines}]", "B1", day)
+
+    def price(product, lot, day):
+        return ("2024-01-02", product, 1.0, 0.5, lot, "B1", day)
+
+    def documents(invoices, prices):
+        inv = spark.createDataFrame(invoices, "id string, date_creation string, lines string, branch_id string, load_date string")
+        prod = spark.createDataFrame(prices, "date_modification string, id string, price double, cost_price double, fk_unit string, branch_id string, load_date string")
+        return _as_stream(spark, inv, prod)
+
+    state = jobs.CopurchaseState(spark, tempfile.mkdtemp(prefix="stream-late-"))
+    state.merge(documents([invoice("2024-01-08", "A", "B")], [price("A", "L1", "2024-01-08"), price("B", "L2", "2024-01-08")]), 0)
+    assert _rows(state.edges()) == Counter([("A", "B", 1)])
+    state.merge(documents([], [price("A", "L3", "2024-01-15")]), 1)  # two price rows now carry A's sid
+    assert _rows(state.edges()) == Counter([("A", "B", 2)])
+    state.merge(documents([invoice("2024-01-22", "C")], [price("C", "L4", "2024-01-22")]), 2)
+    assert _rows(state.edges()) == Counter([("A", "B", 2), ("A", "C", 2), ("B", "C", 1)])
 
 
 def test_customer_stream_applies_batches_in_load_order_whatever_the_arrival(spark):
