@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.ids import number_rows
+
 
 def _filtered(profits: DataFrame, types: list[str] | None, perishable: str | None) -> DataFrame:
     if types is not None:
@@ -82,10 +84,13 @@ def top_offers(offer_feed: DataFrame, k: int | None = 15) -> DataFrame:
     """The k offers with most sale lines; ties by offer text, then offer id.
 
     ``orderBy().limit(k)`` plans as a per-partition top-k merged once, so only k
-    rows per task move; the rank is numbered over those k rows.
+    rows per task move; the rank is numbered over those k rows.  Without ``k`` all offers
+    are ranked, range by range, so no task sorts them all.
     """
-    ordered = offer_feed.orderBy(F.desc("sales"), F.asc("offer"), F.asc("offer_id"))
-    top = ordered.limit(k) if k is not None else ordered
+    if k is None:
+        ranked = number_rows(offer_feed.withColumn("least", -F.col("sales")), ["least", "offer", "offer_id"], "rank")
+        return ranked.select(F.col("rank").cast("int"), "offer_id", "offer", "sales")
+    top = offer_feed.orderBy(F.desc("sales"), F.asc("offer"), F.asc("offer_id")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("sales"), F.asc("offer"), F.asc("offer_id")))
     return top.select(rank.cast("int").alias("rank"), "offer_id", "offer", "sales")
 

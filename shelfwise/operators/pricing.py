@@ -15,10 +15,11 @@ SCHEDULE_BANDS = (
 
 
 def markdown_prices(edges: DataFrame, lots: DataFrame, as_of: str,
-                    cuts: tuple[int, int, int] = (10, 20, 30), qty_cut: int = 10) -> DataFrame:
+                    cuts: tuple[int, int, int] = (10, 20, 30), qty_cut: int = 10,
+                    exclude_expired: bool = False) -> DataFrame:
     """A marked-down price per stocked lot by days and units left.
 
-    d = days from ``as_of`` to expiry (negative allowed), q = units, p = price:
+    d = days from ``as_of`` to expiry (negative allowed unless ``exclude_expired``), q = units, p = price:
 
     * d < 10: p/2 when q > 10, p/5×4 when q < 10;
     * 10 < d < 20: p/5×4 when q > 10, p/10×9 when q < 10;
@@ -38,6 +39,8 @@ def markdown_prices(edges: DataFrame, lots: DataFrame, as_of: str,
         .when((d > c1) & (d < c2) & (q < qty_cut), p / 10 * 9)
         .when((d > c2) & (d < c3) & (q > qty_cut), p / 10 * 9)
     )
+    if exclude_expired:
+        expiry = expiry.where(d >= 0)
     return (
         edges.join(expiry, "shipment_id")
         .select("product_id", "shipment_id", price.alias("new_price"), d.alias("days_to_expiry"),

@@ -117,22 +117,22 @@ def dash_community_sizes(spark: SparkSession, source_dir: str) -> DataFrame:
     return dashboard.community_sizes(_report(Retail(spark, source_dir)))
 
 
-def _markdowns(r: Retail, as_of: str) -> DataFrame:
+def _markdowns(r: Retail, as_of: str, exclude_expired: bool = False) -> DataFrame:
     sellable = stock.sellable_shipments(r.shipments, r.inventory)
     edges = graph.stock_edges(_priced_stock_with_day(r), r.products, sellable)
-    return pricing.markdown_prices(edges, sellable, as_of)
+    return pricing.markdown_prices(edges, sellable, as_of, exclude_expired=exclude_expired)
 
 
-def markdown_prices(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+def markdown_prices(spark: SparkSession, source_dir: str, as_of: str = AS_OF, exclude_expired: bool = False) -> DataFrame:
     """A marked-down price for each stocked lot close to expiry."""
-    return _markdowns(Retail(spark, source_dir), as_of)
+    return _markdowns(Retail(spark, source_dir), as_of, exclude_expired)
 
 
-def offer_recommendations(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+def offer_recommendations(spark: SparkSession, source_dir: str, as_of: str = AS_OF, exclude_expired: bool = False) -> DataFrame:
     """Markdown recommendations tagged with their first-level community bundle."""
     r = Retail(spark, source_dir)
     comms = _communities(r, graph.copurchase_edges(r.sales, r.product_prices))
-    return pricing.offer_recommendations(_markdowns(r, as_of), comms)
+    return pricing.offer_recommendations(_markdowns(r, as_of, exclude_expired), comms)
 
 
 def expiry_action_list(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:

@@ -146,6 +146,8 @@ def test_kpi_measures_with_and_without_offer_lines(spark):
     assert (row.profits, row.profits_ttl, row.perishable) == (4.0, 5.0, "True")
     assert row.prop_wasted is None
     assert abs(row.prop_sold - 0.03) < 1e-12 and abs(row.prop_rm - 0.97) < 1e-12
+    (row,) = kpi.kpi(window, ships, "2024-09-30", exclude_offer_lines=True).collect()
+    assert (row.revenue, row.rev_ttl, row.sales, row.sales_ttl) == (10.0, 14.0, 1, 2)
 
 
 def test_copurchase_weights_multiply_line_counts(spark):
@@ -186,6 +188,8 @@ def test_markdown_rules_and_their_gaps(spark):
     want = {f"S{i}": p for i, (_, _, p) in enumerate(cases) if p is not None}
     assert got.keys() == want.keys()
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+    fresh = pricing.markdown_prices(edges, lots, "2024-06-15", exclude_expired=True)
+    assert {r.shipment_id for r in fresh.collect()} == want.keys() - {"S5"}  # S5 expired five days before
 
 
 def test_weather_flags_follow_the_text_rule(spark):

@@ -73,3 +73,10 @@ def test_month_tiles_are_one_row_of_nulls_when_no_month_matches(spark):
     assert all(v is None for v in row)
     (may,) = dashboard.month_summary(feed, month=5).collect()
     assert (may.total_sales, may.total_revenue, may.profit_uplift) == (10, 100.0, 0.25)
+
+
+def test_all_offers_get_the_rank_that_the_top_ones_have(spark):
+    feed = spark.createDataFrame([(f"OF{i:02d}", f"Bundle {i % 3}", i % 4) for i in range(25)], "offer_id string, offer string, sales bigint")
+    rows = sorted(map(tuple, dashboard.top_offers(feed, None).collect()))
+    assert [r[0] for r in rows] == list(range(1, 26))
+    assert rows[:15] == sorted(map(tuple, dashboard.top_offers(feed, 15).collect()))
