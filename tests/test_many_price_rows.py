@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.plans import graph
+from shelfwise.plans import graph, kpi
 from shelfwise.sources.raw import RAW_SCHEMAS
 
 PRICES, INVOICES = 20_000, 20
@@ -39,3 +39,9 @@ def source(spark):
 
 def test_copurchase_weight(spark, source):
     assert [tuple(r) for r in graph.copurchase_edges(spark, source).collect()] == [("P1", "P2", INVOICES * PRICES**4)]
+
+
+def test_monthly_kpi(spark, source):
+    (row,) = kpi.kpi_monthly(spark, source).collect()
+    sales = 2 * INVOICES * PRICES**2
+    assert (row.sales_month, row.product_type, row.sales, row.revenue, row.profits) == (7, "Dairy", sales, 3.0 * sales, 1.0 * sales)
