@@ -1,8 +1,9 @@
 """The reports as SQL views over the stored tables, for analysts who query them in later sessions.
 
 Each text takes ``as_of`` (the day stock is judged at), ``window_end`` and ``kpi_as_of`` (the end of the twelve months
-of sales, and the day that tells expired lots from others).  The table ``retail.sales`` is filtered by month as
-well, which leaves out the files of other months.
+of sales, and the day that tells expired lots from others), and the stored parts of ``retail.sales``: its ``lines`` and the
+priced ``items`` of their batches.  Lines are filtered by month as well, which leaves out the files of other months, and are
+summed up before they meet price rows.
 """
 
 _LATEST = """SELECT shipment_id, max_by(quantity, struct(date, quantity IS NOT NULL, -quantity)) AS quantity
@@ -11,6 +12,10 @@ _LATEST = """SELECT shipment_id, max_by(quantity, struct(date, quantity IS NOT N
 _WINDOW = """l.month BETWEEN date_format(add_months(DATE '{window_end}', -12), 'yyyy-MM') AND date_format(DATE '{window_end}', 'yyyy-MM')
     AND l.date BETWEEN add_months(DATE '{window_end}', -12) AND DATE '{window_end}'"""
 
+SALES_VIEW = """
+SELECT concat_ws('', l.invoice_id, i.item_id) AS sid, l.date, l.invoice_id, i.item_id, l.offer_id, l.sold_price, l.quantity, l.branch_id, l.month
+FROM {lines} l JOIN {items} i ON i.branch_id = l.branch_id AND i.load_date = l.load_date AND i.product_id = l.product_id"""
+
 REPORT_VIEWS = {
     "avg_shelf_life": """
 SELECT p.type AS product_type, avg(datediff(s.expiry_date, s.date)) AS avg_shelf_life
@@ -46,15 +51,24 @@ JOIN retail.product_prices r ON r.product_id = s.product_id AND r.shipment_id =
 LEFT JOIN after_expiry a ON a.shipment_id = s.shipment_id AND a.expiry_date = s.expiry_date""",
 
     "kpi": f"""
-WITH per_lot AS (
-  SELECT month(l.date) AS sales_month, p.type AS product_type, r.shipment_id, count(*) AS lines, sum(l.quantity) AS sold,
-    sum(CAST(l.sold_price AS DECIMAL(38, 10))) AS rev_ttl,
-    sum(CAST(l.sold_price AS DECIMAL(38, 10))) FILTER (WHERE l.offer_id = '') AS revenue,
-    sum(CAST(l.sold_price - r.cost_price * l.quantity AS DECIMAL(38, 10))) AS profits_ttl,
-    sum(CAST(l.sold_price - r.cost_price * l.quantity AS DECIMAL(38, 10))) FILTER (WHERE l.offer_id = '') AS profits
-  FROM retail.sales l JOIN retail.product_prices r ON r.sid = l.item_id LEFT JOIN retail.products p ON p.product_id = r.product_id
-  WHERE {_WINDOW}
+WITH sold AS (
+  SELECT l.branch_id, l.load_date, l.product_id, month(l.date) AS sales_month, l.offer_id = '' AS plain, count(*) AS lines, sum(l.quantity) AS sold,
+    sum(CAST(l.sold_price AS DECIMAL(38, 10))) AS revenue, sum(CAST(l.sold_price AS DECIMAL(38, 10))) FILTER (WHERE l.quantity IS NOT NULL) AS paid,
+    sum(l.quantity) FILTER (WHERE l.sold_price IS NOT NULL) AS units
+  FROM {{lines}} l WHERE {_WINDOW}
   GROUP BY ALL),
+per_item AS (
+  SELECT i.item_id, s.sales_month, s.plain, sum(s.lines) AS lines, sum(s.sold) AS sold, sum(s.revenue) AS revenue, sum(s.paid) AS paid, sum(s.units) AS units
+  FROM sold s JOIN {{items}} i ON i.branch_id = s.branch_id AND i.load_date = s.load_date AND i.product_id = s.product_id
+  GROUP BY i.item_id, s.sales_month, s.plain),
+priced AS (
+  SELECT s.*, p.type AS product_type, r.shipment_id,
+    CAST(s.paid AS DECIMAL(37, 10)) - CAST(r.cost_price AS DECIMAL(18, 10)) * CAST(s.units AS DECIMAL(18, 0)) AS profit
+  FROM per_item s JOIN retail.product_prices r ON r.sid = s.item_id LEFT JOIN retail.products p ON p.product_id = r.product_id),
+per_lot AS (
+  SELECT sales_month, product_type, shipment_id, sum(lines) AS lines, sum(sold) AS sold, sum(revenue) AS rev_ttl, sum(revenue) FILTER (WHERE plain) AS revenue,
+    sum(profit) AS profits_ttl, sum(profit) FILTER (WHERE plain) AS profits
+  FROM priced GROUP BY sales_month, product_type, shipment_id),
 money AS (
   SELECT sales_month, product_type, coalesce(CAST(sum(revenue) AS DOUBLE), 0) AS revenue, CAST(sum(rev_ttl) AS DOUBLE) AS rev_ttl,
     sum(lines) AS sales, coalesce(CAST(sum(profits) AS DOUBLE), 0) AS profits, CAST(sum(profits_ttl) AS DOUBLE) AS profits_ttl
@@ -76,7 +90,11 @@ FROM money m JOIN flows f ON f.sales_month = m.sales_month AND f.product_type <=
 
     "offers_sold": f"""
 WITH counted AS (
-  SELECT l.offer_id, count(*) AS count_sold FROM retail.sales l WHERE l.offer_id <> '' AND {_WINDOW} GROUP BY l.offer_id)
+  SELECT s.offer_id, sum(s.lines * i.items) AS count_sold
+  FROM (SELECT l.branch_id, l.load_date, l.product_id, l.offer_id, count(*) AS lines FROM {{lines}} l WHERE l.offer_id <> '' AND {_WINDOW} GROUP BY ALL) s
+  JOIN (SELECT branch_id, load_date, product_id, count(*) AS items FROM {{items}} GROUP BY ALL) i
+    ON i.branch_id = s.branch_id AND i.load_date = s.load_date AND i.product_id = s.product_id
+  GROUP BY s.offer_id)
 SELECT c.offer_id, p.label, c.count_sold
 FROM counted c LEFT JOIN retail.offer_details d ON d.offer_id = c.offer_id
 LEFT JOIN retail.product_prices r ON r.sid = d.item_id LEFT JOIN retail.products p ON p.product_id = r.product_id""",
