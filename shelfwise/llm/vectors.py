@@ -78,11 +78,16 @@ def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return a[:, :width] @ b[:, :width].T
 
 
+def exact_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Inner products of rows of whole numbers in the fastest type that holds them exactly; they must fit into 64 bits."""
+    most = np.abs(a).max(initial=0) * np.abs(b).max(initial=0) * a.shape[1]
+    kind = np.float32 if most < 2**24 else np.float64 if most < 2**53 else np.int64
+    return products(a.astype(kind, copy=False), b.astype(kind, copy=False))
+
+
 def whole_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Inner products of rows of whole numbers, exact as long as they fit into 64 bits."""
-    if np.abs(a).max(initial=0) * np.abs(b).max(initial=0) * a.shape[1] >= 2**53:
-        a, b = a.astype(np.int64), b.astype(np.int64)
-    return products(a, b).astype(np.int64)
+    return exact_products(a, b).astype(np.int64)
 
 
 def _blocks(rows: DataFrame, name: str) -> DataFrame:

@@ -33,6 +33,7 @@ def finite(vector: list | None) -> bool:
 def test_hard_negatives_are_those_of_a_full_comparison(spark, monkeypatch, candidates, members):
     monkeypatch.setattr(hard_negatives, "CANDIDATES", candidates)
     monkeypatch.setattr(hard_negatives, "MEMBERS", members)
+    monkeypatch.setattr(hard_negatives, "ANCHORS", members)
     monkeypatch.setattr(hard_negatives, "STEP", 16)
     rows = made_up(np.random.default_rng(3), 300, 0.4)
     frame = spark.createDataFrame([*rows, rows[0]], SCHEMA)
@@ -48,6 +49,17 @@ def test_hard_negatives_are_those_of_a_full_comparison(spark, monkeypatch, candi
     assert len(want) > 20 and sorted(map(tuple, got.collect())) == sorted(want)
 
 
+def test_candidates_are_read_in_any_number_of_batches(spark):
+    """Small Arrow batches cut the rows of a place anywhere, between its anchors as well."""
+    frame = spark.createDataFrame(made_up(np.random.default_rng(7), 300, 0.4), SCHEMA)
+    whole = sorted(hard_negatives.mine_hard_negatives(frame, F.col("vec_id") % 20 == 0).collect())
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        assert whole and sorted(hard_negatives.mine_hard_negatives(frame, F.col("vec_id") % 20 == 0).collect()) == whole
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 def test_bounds_are_never_below_a_score():
     random = np.random.default_rng(4)
     members, candidates = random.normal(size=(20, 5)) + 1, random.normal(size=(400, 5))
