@@ -18,6 +18,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,8 +41,8 @@ SAMPLE_PER_LANGUAGE = 1500
 SCRIPT_SHARE = 0.01
 #: What a change of language costs, in units of log probability.
 SWITCH_PENALTY = 12.0
-#: Code points handled at once.
-CHUNK = 2_000_000
+#: Bytes of text handled at once.
+CHUNK = 1_000_000
 UNDETERMINED = "und"
 
 
@@ -155,6 +156,16 @@ def label_texts(texts: list[str], model: Model, penalty: float) -> tuple[list[st
     return main, shares.max(axis=1) / np.maximum(total, 1), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), spans)
 
 
+def in_chunks(batch: pa.RecordBatch, text: str) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Slices of the batch with about ``CHUNK`` bytes of text each, and their texts; a null text is empty."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(ends // CHUNK)) + 1).tolist(), len(ends)]
+    for a, b in zip(cuts, cuts[1:]):
+        if a < b:
+            part = batch.slice(a, b - a)
+            yield part, [t or "" for t in part.column(text).to_pylist()]
+
+
 def learn_languages(texts: DataFrame, *, key: str = "doc_id", text: str = "text", lang: str = "lang",
                     per_language: int = SAMPLE_PER_LANGUAGE) -> Model:
     """Learn trigram scores and scripts from at most ``per_language`` texts of each language.
@@ -164,19 +175,19 @@ def learn_languages(texts: DataFrame, *, key: str = "doc_id", text: str = "text"
     chosen = F.broadcast(tables.bounded_sample(texts.select(F.col(key).alias("key"), F.col(lang).alias("lang")), "key", "lang", per_language))
     sample = texts.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(lang).alias("lang")).join(chosen, ["key", "lang"])
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        for batch in batches:
-            for name, own in batch.groupby("lang")["text"]:
+        for part, whole in (chunk for batch in batches for chunk in in_chunks(batch, "text")):
+            for name, own in pd.Series(whole).groupby(part.column("lang").to_pandas()):
                 words = split_words(own.tolist())
                 found = np.bincount(words.cells, minlength=CELLS + len(SCRIPTS) + 1)
                 found[CELLS:] = np.bincount(words.script, weights=words.letters, minlength=len(SCRIPTS) + 1)
                 totals[name] = totals.get(name, 0) + found
         for name, found in totals.items():
             at = np.flatnonzero(found)
-            yield pd.DataFrame({"lang": name, "cell": at, "n": found[at]})
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(at), pa.string()), pa.array(at, pa.int32()), pa.array(found[at], pa.int64())], names=["lang", "cell", "n"])
 
-    counts = (sample.select("text", "lang").mapInPandas(count, "lang string, cell int, n long")
+    counts = (sample.select("text", "lang").mapInArrow(count, "lang string, cell int, n long")
               .groupBy("lang", "cell").agg(F.sum("n").alias("n")).toPandas())
     languages = tuple(sorted(counts["lang"].unique()))
     table = np.zeros((CELLS + len(SCRIPTS) + 1, len(languages)))
@@ -202,20 +213,13 @@ def identify_languages(texts: DataFrame, model: Model, *, text: str = "text", pe
             T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()), T.StructField("lang", T.StringType())])))])
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            whole = [t or "" for t in batch.column(text).to_pylist()]
-            ends = np.cumsum([len(t) for t in whole])
-            cuts = [0, *(np.flatnonzero(np.diff(ends // CHUNK)) + 1), len(whole)]
-            for a, b in zip(cuts, cuts[1:]):
-                if a == b:
-                    continue
-                if shared.value.languages:
-                    main, share, spans = label_texts(whole[a:b], shared.value, penalty)
-                else:
-                    main, share, spans = [UNDETERMINED] * (b - a), np.zeros(b - a), pa.array([[]] * (b - a), SPANS)
-                part = batch.slice(a, b - a)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(main, pa.string()), pa.array(share), spans],
-                                                 names=[*part.schema.names, *found.names])
+        for part, whole in (chunk for batch in batches for chunk in in_chunks(batch, text)):
+            if shared.value.languages:
+                main, share, spans = label_texts(whole, shared.value, penalty)
+            else:
+                main, share, spans = [UNDETERMINED] * len(whole), np.zeros(len(whole)), pa.array([[]] * len(whole), SPANS)
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(main, pa.string()), pa.array(share), spans],
+                                             names=[*part.schema.names, *found.names])
 
     return rest.mapInArrow(identify, T.StructType(rest.schema.fields + found.fields))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,6 +145,15 @@ def test_toxicity_learns_from_labels(spark, odd):
     assert toxicity.score_toxicity(odd, empty).where("toxicity < 0.5").count() == len(ODD)
 
 
+def test_languages_are_read_in_bounded_chunks(monkeypatch):
+    monkeypatch.setattr(language, "CHUNK", 100)
+    texts = ["ab" * 20, None, "", "é" * 30, "c" * 500, "d", "e" * 99] * 20
+    chunks = list(language.in_chunks(pa.RecordBatch.from_pydict({"text": pa.array(texts)}), "text"))
+    assert [t for _, whole in chunks for t in whole] == [t or "" for t in texts]
+    assert [t for part, _ in chunks for t in part.column("text").to_pylist()] == texts
+    assert all(sum(len(t.encode()) for t in whole[1:]) <= 100 for _, whole in chunks)
+
+
 def test_languages_of_mixed_text_are_labelled_by_span(spark, odd):
     # Made-up sentences in three languages.
     lines = {"en": "the quick brown fox jumps over the lazy dog and then runs through the wood",
