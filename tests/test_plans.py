@@ -62,3 +62,12 @@ def test_plan_is_jvm_side_and_partitioned(spark, job):
 def test_the_window_check_sees_a_global_window(spark):
     plan = _plan(kpi.dash_expiry_trend(spark, os.path.join(data_root(), "sf0.001")))
     assert _global_windows(plan) == 1
+
+
+def _logical(df) -> str:
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_the_kpi_unpacks_sale_lines_once(spark):
+    plan = _logical(kpi.feed_profits(spark, os.path.join(data_root(), "sf0.001")))
+    assert plan.count("Generate posexplode") == 1
