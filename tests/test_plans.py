@@ -71,3 +71,9 @@ def _logical(df) -> str:
 def test_the_kpi_unpacks_sale_lines_once(spark):
     plan = _logical(kpi.feed_profits(spark, os.path.join(data_root(), "sf0.001")))
     assert plan.count("Generate posexplode") == 1
+
+
+def test_copies_of_invoices_meet_without_their_text(spark):
+    plan = _plan(conformed.format_sales(spark, os.path.join(data_root(), "sf0.001")))
+    exchanged = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    assert exchanged and not any(" lines#" in line for line in exchanged)
