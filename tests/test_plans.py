@@ -12,6 +12,7 @@ import os
 
 import pytest
 
+from shelfwise.operators.graph import pair_weights
 from shelfwise.plans import conformed, graph, kpi, prepare, stock, weather
 from tests.conftest import data_root
 
@@ -77,3 +78,8 @@ def test_copies_of_invoices_meet_without_their_text(spark):
     plan = _plan(conformed.format_sales(spark, os.path.join(data_root(), "sf0.001")))
     exchanged = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
     assert exchanged and not any(" lines#" in line for line in exchanged)
+
+
+def test_an_invoice_is_paired_with_itself_without_a_join(spark):
+    counts = spark.createDataFrame([("I1", "A", 1), ("I1", "B", 2)], "invoice_id string, product_id string, n long")
+    assert "Join" not in _logical(pair_weights(counts))
