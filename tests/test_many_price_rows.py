@@ -9,7 +9,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.plans import graph, kpi
+from shelfwise.operators.kpi import offers_sold
+from shelfwise.plans import conformed, graph, kpi
 from shelfwise.sources.raw import RAW_SCHEMAS
 
 PRICES, INVOICES = 20_000, 20
@@ -45,3 +46,26 @@ def test_monthly_kpi(spark, source):
     (row,) = kpi.kpi_monthly(spark, source).collect()
     sales = 2 * INVOICES * PRICES**2
     assert (row.sales_month, row.product_type, row.sales, row.revenue, row.profits) == (7, "Dairy", sales, 3.0 * sales, 1.0 * sales)
+
+
+def test_the_kpi_unpacks_sale_lines_once(spark, source):
+    plan = kpi.feed_profits(spark, source)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate posexplode") == 1
+
+
+def test_copies_of_invoices_meet_without_their_text(spark, source):
+    plan = conformed.format_sales(spark, source)._jdf.queryExecution().executedPlan().toString()
+    exchanged = [line for line in plan.split("\n") if "Exchange hashpartitioning" in line]
+    assert exchanged and not any(" lines#" in line for line in exchanged)
+
+
+def test_offer_sales_are_counted_without_making_them(spark):
+    """Made-up: 100,000 sale lines in one offer that each match 100,000 price rows."""
+    batch = {"branch_id": F.lit("B"), "load_date": F.lit(DAY), "product_id": F.lit("P1")}
+    items = spark.range(100_000).withColumns(batch)
+    lines = items.withColumns({"offer_id": F.lit("O1"), "date": F.lit(DAY)})
+    details = spark.createDataFrame([("O1", "K1")], "offer_id string, item_id string")
+    prices = spark.createDataFrame([("K1", "P1")], "sid string, product_id string")
+    products = spark.createDataFrame([("P1", "Milk")], "product_id string, label string")
+    (row,) = offers_sold(lines, items, details, prices, products, "2024-12-31").collect()
+    assert tuple(row) == ("O1", "Milk", 10**10)
