@@ -12,6 +12,7 @@ import os
 
 import pytest
 
+from shelfwise.operators.conform import sale_lines
 from shelfwise.operators.graph import pair_weights
 from shelfwise.plans import conformed, graph, kpi, prepare, stock, weather
 from tests.conftest import data_root
@@ -68,3 +69,16 @@ def test_the_window_check_sees_a_global_window(spark):
 def test_an_invoice_is_paired_with_itself_without_a_join(spark):
     counts = spark.createDataFrame([("I1", "A", 1), ("I1", "B", 2)], "invoice_id string, product_id string, n long")
     assert "Join" not in pair_weights(counts)._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("job", [kpi.dash_min_profit], ids=lambda f: f.__name__)
+def test_each_invoice_text_is_parsed_once(spark, job):
+    plan = job(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
+def test_invoices_without_lines_have_no_sale_lines(spark):
+    texts = ['[{"product_ref":"P1","qty":2,"price":3.0}]', "[]", None, "no lines", "[null]"]
+    invoices = spark.createDataFrame([(f"I{i}", "2024-01-01", "B1", None, text) for i, text in enumerate(texts)],
+                                     "id string, date_creation string, branch_id string, load_date date, lines string")
+    assert sorted((r.invoice_id, r.pos, r.product_id) for r in sale_lines(invoices).collect()) == [("I0", 0, "P1"), ("I4", 0, None)]
