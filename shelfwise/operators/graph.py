@@ -55,15 +55,14 @@ def basket_counts(contributions: DataFrame) -> DataFrame:
 def pair_weights(counts: DataFrame) -> DataFrame:
     """Σ over invoices of n_src × n_dst for each pair src < dst.
 
-    An invoice of up to ``PAIR_CHUNK`` products is paired inside its row.  The few larger ones are copied for every
-    ``PAIR_CHUNK`` of their products and dealt to the tasks, where each copy pairs its own part with the whole invoice.
+    Each invoice is gathered once and dealt to the tasks, copied for every ``PAIR_CHUNK`` of its products.  Each copy pairs its own
+    part with the whole invoice, so a large invoice is spread over many tasks and most invoices are one row.
     """
     baskets = counts.groupBy("invoice_id").agg(F.collect_list(F.struct("product_id", "n")).alias("items")).where(F.size("items") > 1)
-    ordinary = baskets.where(F.size("items") <= PAIR_CHUNK).select("items", F.col("items").alias("part"))
-    large = (baskets.where(F.size("items") > PAIR_CHUNK)
-             .select("invoice_id", "items", F.explode(F.sequence(F.lit(1), F.size("items"), F.lit(PAIR_CHUNK))).alias("start"))
-             .repartition("invoice_id", "start").select("items", F.slice("items", F.col("start"), F.lit(PAIR_CHUNK)).alias("part")))
-    pairs = ordinary.unionByName(large).select("items", F.explode("part").alias("a")).select("a", F.explode("items").alias("b"))
+    dealt = (baskets.select("invoice_id", "items", F.explode(F.sequence(F.lit(1), F.size("items"), F.lit(PAIR_CHUNK))).alias("start"))
+             .repartition("invoice_id", "start"))
+    pairs = (dealt.select("items", F.explode(F.slice("items", F.col("start"), F.lit(PAIR_CHUNK))).alias("a"))
+             .select("a", F.explode("items").alias("b")))
     return pairs.where(F.col("a.product_id") < F.col("b.product_id")).groupBy(F.col("a.product_id").alias("src"), F.col("b.product_id").alias("dst")).agg(
         F.sum(F.col("a.n") * F.col("b.n")).cast("bigint").alias("weight"))
 

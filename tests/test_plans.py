@@ -82,3 +82,9 @@ def test_invoices_without_lines_have_no_sale_lines(spark):
     invoices = spark.createDataFrame([(f"I{i}", "2024-01-01", "B1", None, text) for i, text in enumerate(texts)],
                                      "id string, date_creation string, branch_id string, load_date date, lines string")
     assert sorted((r.invoice_id, r.pos, r.product_id) for r in sale_lines(invoices).collect()) == [("I0", 0, "P1"), ("I4", 0, None)]
+
+
+def test_the_products_of_an_invoice_are_gathered_once(spark):
+    counts = spark.createDataFrame([("I1", "A", 1), ("I1", "B", 2)], "invoice_id string, product_id string, n long")
+    plan = pair_weights(counts)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("collect_list") == 1
