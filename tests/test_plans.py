@@ -71,7 +71,7 @@ def test_an_invoice_is_paired_with_itself_without_a_join(spark):
     assert "Join" not in pair_weights(counts)._jdf.queryExecution().optimizedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [kpi.dash_min_profit, kpi.dash_expiry_trend, kpi.dash_month_summary, kpi.dash_profit_trend], ids=lambda f: f.__name__)
+@pytest.mark.parametrize("job", [kpi.dash_min_profit, kpi.dash_expiry_trend, kpi.dash_month_summary, kpi.dash_profit_trend, kpi.dash_stock_movements], ids=lambda f: f.__name__)
 def test_each_invoice_text_is_parsed_once(spark, job):
     plan = job(spark, os.path.join(data_root(), "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
