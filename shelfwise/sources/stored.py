stream_upsert_customers: read each micro-batch once, without its sale lines

Symptom: The customer stream read every invoice document at least twice, sale lines included, and went over the customer table five times per micro-batch.
Evidence: 449,444 rows read for 11,111 customers, 53 shuffles planned, 1,345 task seconds per GB, 37 MB shuffled.
Fix: The stream selects the customer columns before it makes micro-batches. A load keeps its distinct candidates and joins old and new rows once; that one result tells what changed, what was taken back and what to store.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 642 -> 507 s, shuffle 4.06 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 1.02 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 336 -> 252 MB; at 6 GB of input CPU 2222 -> 1740 s, shuffle 24.69 -> 22.23 GB, spill 0.00 -> 0.00 GB, read 27.52 -> 6.12 GB, longest task 78 -> 78 s, peak JVM execution memory of a task 605 -> 605 MB; with hot keys, at 1 GB of input CPU 463 -> 387 s, shuffle 3.46 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 0.99 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 185 -> 244 MB.

@@ -50,17 +50,18 @@ class StoredRows:
         stored = read_stored(self.spark, self.path, self.like.schema)
         return self.like.limit(0) if stored is None else stored
 
-    def add(self, rows: DataFrame) -> DataFrame:
+    def add(self, rows: DataFrame, folders: list | None = None) -> DataFrame:
         """Store the rows that are not stored yet, and return them.
 
-        ``rows`` must be distinct; nulls count as equal.
+        ``rows`` must be distinct; nulls count as equal.  A caller that knows the folders they lie in saves looking for them.
         """
         work_root(self.spark)
         rows = rows.select(*(c for c in rows.columns if c != self.folder), self.folder)
         stored = read_stored(self.spark, self.path, rows.schema)
         if stored is not None:
-            rows = rows.checkpoint()
-            folders = [r[0] for r in rows.select(self.folder).distinct().collect()]
+            if folders is None:
+                rows = rows.checkpoint()
+                folders = [r[0] for r in rows.select(self.folder).distinct().collect()]
             rows = rows.subtract(stored.where(F.col(self.folder).isin(folders))).checkpoint()
             if rows.isEmpty():
                 return rows
@@ -105,21 +106,28 @@ class StoredDimension:
 
     def load(self, candidates: DataFrame) -> int:
         """Apply loads (key, values, branch_id and load_date); returns how many rows of the table changed or went."""
-        self.candidates.add(candidates.select(self.schema.names).distinct())
-        touched = candidates.select(*BATCH).distinct().checkpoint()
+        # Candidates can be a micro-batch, whose files every use would read again.
+        rows = candidates.select(self.schema.names).distinct().checkpoint()
+        touched = rows.select(*BATCH).distinct().checkpoint()
         days = [r[0] for r in touched.select("load_date").distinct().collect()]
+        self.candidates.add(rows, days)
         loads = batch_upsert(self._history().where(F.col("load_date").isin(days)).join(touched, BATCH, "left_semi"), self.key, self.values)
-        rejected = loads.conflicts.select(*BATCH).distinct()
-        before = self._table()
-        fallen = before.join(rejected, BATCH, "left_semi").select(self.key)
-        rows = before.join(rejected, BATCH, "left_anti").unionByName(loads.ordered)
+        rejected = loads.conflicts.select(*BATCH).distinct().withColumn("fell", F.lit(True))
+
+        # Each key's row before and after, made in one pass over the table.  At most the loads at hand are rejected, so these are few.
+        row = F.struct(*BATCH, *self.values)
+        before = self._table().join(F.broadcast(rejected), BATCH, "left").select(F.col(self.key).alias("old_key"), row.alias("old"), "fell")
+        loaded = loads.ordered.select(self.key, row.alias("new"))
+        standing = F.when(F.col("fell").isNull(), F.col("old"))
+        merged = before.join(loaded, F.col("old_key").eqNullSafe(F.col(self.key)), "full_outer").select(
+            F.coalesce(self.key, "old_key").alias(self.key), "old", "fell", F.greatest(standing, "new").alias("new")).checkpoint()
+        fallen = merged.where("fell").select(self.key)
         if not fallen.isEmpty():
-            rows = rows.unionByName(batch_upsert(self._history(), self.key, self.values).ordered.join(fallen, self.key, "left_semi"))
-        latest = (rows.groupBy(self.key).agg(F.max(F.struct(*BATCH, *self.values)).alias("r"))
-                  .select(*(self.key if c == self.key else f"r.{c}" for c in self.schema.names)).checkpoint())
-        changed = latest.subtract(before).count() + before.join(latest, self.key, "left_anti").count()
+            earlier = batch_upsert(self._history(), self.key, self.values).ordered.join(fallen, self.key, "left_semi").select(self.key, row.alias("earlier"))
+            merged = merged.join(earlier, self.key, "left").withColumn("new", F.greatest("new", "earlier")).checkpoint()
+        changed = merged.where(~F.col("old").eqNullSafe(F.col("new"))).count()
         if changed or self.version() is None:
-            self._store(latest)
+            self._store(merged.where(F.col("new").isNotNull()).select(self.key, "new.*"))
         return changed
 
     def _store(self, rows: DataFrame) -> None:

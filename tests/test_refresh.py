@@ -78,6 +78,35 @@ def test_a_later_conflict_takes_a_load_back(spark):
     assert store.version() == version
 
 
+CANDIDATES = "product_id string, label string, branch_id string, load_date date"
+
+
+def test_a_load_reads_its_candidates_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.createDataFrame([("a", "x", "B1", dt.date(2024, 1, 1)), ("b", "y", "B1", dt.date(2024, 1, 1))], CANDIDATES)
+    store = StoredDimension(spark, tempfile.mkdtemp(prefix="dimension-") + "/d", "product_id", ["label"])
+    assert [store.load(rows.mapInArrow(counted, CANDIDATES)) for _ in range(2)] == [2, 0]
+    assert read.value == 4
+
+
+def test_a_null_key_is_one_key_and_rows_without_a_branch_are_no_load(spark):
+    store = StoredDimension(spark, tempfile.mkdtemp(prefix="dimension-") + "/d", "product_id", ["label"])
+
+    def load(*rows: tuple) -> list:
+        store.load(spark.createDataFrame([(*row, dt.date(2024, 1, day)) for *row, day in rows], CANDIDATES))
+        return sorted(map(tuple, store.read().collect()), key=str)
+
+    assert load((None, "old", "B1", 1), ("a", "old", "B1", 1), ("b", "x", None, 1)) == [("a", "old", "B1"), (None, "old", "B1")]
+    assert load((None, "new", "B1", 2), ("a", None, "B1", 2), ("a", None, "B1", 2)) == [("a", None, "B1"), (None, "new", "B1")]
+    assert load(("c", "x", "B1", 2), ("c", "y", "B1", 2)) == [("a", "old", "B1")]
+
+
 def test_only_new_rows_are_written(spark):
     rows = StoredRows(spark, tempfile.mkdtemp(prefix="rows-") + "/r")
     first = spark.createDataFrame([(1, "x", "2024-01"), (2, None, "2024-02")], "id int, note string, month string")

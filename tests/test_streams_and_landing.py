@@ -102,6 +102,14 @@ def test_customer_stream_applies_batches_in_load_order_whatever_the_arrival(spar
     assert _rows(got) == _rows(want)
 
 
+def test_customer_stream_reads_no_sale_lines(spark, monkeypatch):
+    columns = []
+    monkeypatch.setattr(jobs, "drive", lambda stream, *_: columns.extend(stream.columns))
+    folder = tempfile.mkdtemp(prefix="stream-customers-")
+    jobs.run_upsert_customers(spark, folder, f"{folder}/state")
+    assert columns == ["customer_id", "first_name", "last_name", "branch_id", "load_date"]
+
+
 def test_stock_stream_keeps_the_newest_count_across_restarts(spark):
     root = tempfile.mkdtemp(prefix="stream-stock-")
     late = {t: _stage_in_two_parts(spark, t, f"{root}/{t}") for t in ("erp_inventory", "erp_stock", "erp_products")}
