@@ -12,7 +12,7 @@ import os
 
 import pytest
 
-from shelfwise.operators.conform import sale_lines
+from shelfwise.operators.conform import current_lines, sale_lines
 from shelfwise.operators.graph import pair_weights
 from shelfwise.plans import conformed, graph, kpi, prepare, stock, weather
 from tests.conftest import data_root
@@ -88,3 +88,16 @@ def test_the_products_of_an_invoice_are_gathered_once(spark):
     counts = spark.createDataFrame([("I1", "A", 1), ("I1", "B", 2)], "invoice_id string, product_id string, n long")
     plan = pair_weights(counts)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("collect_list") == 1
+
+
+def test_lines_of_every_day_take_one_read_of_the_invoices(spark, tmp_path):
+    """Made-up landings: I1 lands again with two different texts, I2 comes twice, I3 has no load day, one has no id."""
+    rows = [("I1", 1, "old"), ("I1", 2, "a"), ("I1", 2, "b"), ("I2", 1, "c"), ("I2", 1, "c"), ("I2", None, "d"), ("I3", None, "e"), (None, 1, "f"), ("I4", 1, None)]
+    texts = [(i, f"2024-01-0{day}" if day else None, product and '[{"product_ref":"%s"}]' % product) for i, day, product in rows]
+    spark.createDataFrame(texts, "id string, day string, lines string").selectExpr(
+        "id", "cast(day AS date) AS load_date", "'B1' AS branch_id", "'2024-01-01' AS date_creation", "'C1' AS ref_customer", "lines").write.parquet(f"{tmp_path}/invoices")
+    invoices = spark.read.parquet(f"{tmp_path}/invoices")
+    some, every = current_lines(invoices), current_lines(invoices, every_day=True)
+    for lines in (some, every):
+        assert sorted((r.invoice_id, r.product_id) for r in lines.collect()) == [("I1", "a"), ("I1", "b"), ("I2", "c")]
+    assert every._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
