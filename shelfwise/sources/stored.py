@@ -65,9 +65,18 @@ class StoredRows:
             rows = rows.subtract(stored.where(F.col(self.folder).isin(folders))).checkpoint()
             if rows.isEmpty():
                 return rows
-        rows.hint("rebalance", self.folder).write.mode("append").partitionBy(self.folder).parquet(self.path)
+        self._gathered(rows).write.mode("append").partitionBy(self.folder).parquet(self.path)
         return rows if stored is not None else self.spark.read.schema(rows.schema).parquet(self.path)
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows dealt to tasks so that each folder gets few files.
+
+        Streams with state run without adaptive execution, which alone follows the hint.  Ranges split a large folder as well.
+        """
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            return rows.hint("rebalance", self.folder)
+        return rows.repartitionByRange(self.folder, *(c for c in rows.columns if c != self.folder))
+
 
 class StoredDimension:
     """One row per key from the newest load that was accepted.

@@ -114,3 +114,12 @@ def test_only_new_rows_are_written(spark):
     more = spark.createDataFrame([(2, None, "2024-02"), (3, "x", "2024-02")], first.schema)
     assert [r["id"] for r in rows.add(more).collect()] == [3]
     assert sorted(r["id"] for r in spark.read.parquet(rows.path).collect()) == [1, 2, 3]
+
+
+def test_folders_get_few_files_without_adaptive_execution(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(800).repartition(8).selectExpr("id", "concat('2024-0', 1 + id % 4) AS month")
+    stored = StoredRows(session, tempfile.mkdtemp(prefix="rows-") + "/r")
+    assert stored.add(rows).count() == 800
+    assert len(stored.read().inputFiles()) < 12  # each of eight tasks would write four
